@@ -82,3 +82,10 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 def join_path(base: str, name: str) -> str:
     return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
+
+
+def source_tag(base: str) -> str:
+    """A short stable tag for an input folder, so tables updated in place per input do not mix."""
+    import hashlib
+
+    return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:10]

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # [YYYY-MM-dd.HH:mm:ss] [<name> thread/<LEVEL>]: message -- from the first character.
-SERVER_LINE = r"^\[(\d{4}-\d{2}-\d{2})\.(\d{2}:\d{2}:\d{2})\] \[(.+?) thread/([A-Z]+)\]: (.*)$"
+SERVER_LINE = r"(?s)^\[(\d{4}-\d{2}-\d{2})\.(\d{2}:\d{2}:\d{2})\] \[(.+?) thread/([A-Z]+)\]: (.*)$"
 
 # English month abbreviations accepted in access-log stamps.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
 # ip - - [dd/MMM/yyyy:HH:mm:ss zone] "method url protocol" status bytes "referer" "agent"
 ACCESS_LINE = (
-    r'^([^ ]+) - - \[(\d{2}/(?:' + MONTHS + r')/\d{4}:\d{2}:\d{2}:\d{2}) ([^\]]*)\] '
+    r'(?s)^([^ ]+) - - \[(\d{2}/(?:' + MONTHS + r')/\d{4}:\d{2}:\d{2}:\d{2}) ([^\]]*)\] '
     r'"([^ "]+) ([^"]*) ([^ "]+)" (\d+) (\d+|-) "([^"]*)" "([^"]*)"$'
 )
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DATE = T.StructType([T.StructField("$date", T.LongType())])
+_DATE = T.StructType([T.StructField("$date", T.StringType())])
 
-# The parts of a fiscal document the jobs read. Amounts stay text so that a number
-# written as a quoted string parses as well as a bare one.
+# The parts of a fiscal document the jobs read. Every leaf is read as text and cast
+# afterwards, so a number written as a quoted string parses as well as a bare one and a
+# well-formed object is never rejected for a value's type.
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("_id", T.StructType([T.StructField("$oid", T.StringType())])),
     T.StructField("kktRegId", T.StringType()),
@@ -60,8 +61,8 @@ def documents_with_line(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.col("doc.kktRegId").alias("kkt_reg_id"),
         F.col("doc.subtype").alias("subtype"),
         F.col("doc.content.userInn").alias("user_inn"),
-        F.timestamp_millis(F.col("doc.receiveDate.$date")).alias("receive_time"),
-        F.timestamp_millis(F.col("doc.content.dateTime.$date")).alias("doc_time"),
+        F.timestamp_millis(F.col("doc.receiveDate.$date").try_cast("bigint")).alias("receive_time"),
+        F.timestamp_millis(F.col("doc.content.dateTime.$date").try_cast("bigint")).alias("doc_time"),
         F.col("doc.content.totalSum").try_cast("bigint").alias("total_sum"),
         _int("doc.content.shiftNumber").alias("shift_number"),
         _int("doc.documentId").alias("document_id"),
