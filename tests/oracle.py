@@ -51,10 +51,27 @@ def spark_rows(df, digits=9):
     return rows_of([tuple(r) for r in df.collect()], digits)
 
 
-def assert_same(df, base: str, name: str, ordered: bool = False, digits: int = 9):
+def _split(row):
+    key = tuple(v for v in row if not isinstance(v, float))
+    nums = tuple(v for v in row if isinstance(v, float))
+    return key, nums
+
+
+def assert_close(got, want, atol):
+    """Rows match by their non-float fields; float fields within ``atol``."""
+    g = sorted(_split(r) for r in got)
+    w = sorted(_split(r) for r in want)
+    assert [k for k, _ in g] == [k for k, _ in w], _diff(got, want)
+    for (_, a), (_, b) in zip(g, w):
+        assert all(abs(x - y) <= atol for x, y in zip(a, b)), (a, b)
+
+
+def assert_same(df, base: str, name: str, ordered: bool = False, digits: int = 9, atol: float | None = None):
     got = spark_rows(df, digits)
     want = duck_rows(base, name, digits)
-    if ordered:
+    if atol is not None:
+        assert_close(got, want, atol)
+    elif ordered:
         assert got == want, _diff(got, want)
     else:
         assert Counter(got) == Counter(want), _diff(got, want)
