@@ -24,7 +24,7 @@ def test_odd_tables(spark, odd, name, ordered):
 
 def test_mean_ci_t_interval(spark, sf001):
     got = stats.duration_mean_ci(spark, sf001).first()
-    n, mean, se = duck_rows(sf001, "duration_mean_ci", 10)[0]
+    n, mean, se = duck_rows(sf001, "duration_moments", 10)[0]
     assert (got["n"], round(got["mean"], 6), round(got["se"], 9)) == (n, round(mean, 6), round(se, 9))
     t = t_quantile(0.975, n - 1)
     assert abs(got["lo"] - (mean - t * se)) < 1e-9 and abs(got["hi"] - (mean + t * se)) < 1e-9
