@@ -122,7 +122,9 @@ def tf_idf(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     kept = remove_words(tokens, tx.stop_set(stop_words))
     per_doc = kept.groupBy("doc_id", F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("nt"))
     with_n = per_doc.withColumn("n", F.sum("nt").over(Window.partitionBy("doc_id")))
-    df = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("dt"))
+    # count(nt) keeps this branch's input identical to the other one, so Spark reuses the
+    # (doc, term) exchange instead of tokenising twice.
+    df = per_doc.groupBy("term").agg(F.count("nt").alias("dt"))
     joined = with_n.join(df, "term")
     score = (F.col("nt") / F.col("n")) / F.log(F.lit(1.0) + F.col("dt"))
     return joined.select("doc_id", "term", score.alias("tf_idf"))
@@ -175,8 +177,8 @@ def _without_listed(docs: DataFrame, tokens: Column, stop_words: DataFrame) -> D
     if listed is not None:
         if not listed:
             return docs.select(tokens.alias("tokens"))
-        stop_array = F.array(*[F.lit(w) for w in listed])
-        return docs.select(F.filter(tokens, lambda t: ~F.array_contains(stop_array, t)).alias("tokens"))
+        # ``isin`` over literals becomes a hash-set lookup (InSet), not a scan of the list.
+        return docs.select(F.filter(tokens, lambda t: ~t.isin(*listed)).alias("tokens"))
     rows = docs.select(F.monotonically_increasing_id().alias("__row"), tokens.alias("__t"))
     exploded = rows.select("__row", F.posexplode("__t").alias("__pos", "token"))
     kept = remove_words(exploded, tx.stop_set(stop_words))
@@ -184,16 +186,33 @@ def _without_listed(docs: DataFrame, tokens: Column, stop_words: DataFrame) -> D
     return rebuilt.select(F.transform("__s", lambda s: s["token"]).alias("tokens"))
 
 
-def _npmi(pairs: DataFrame, unigrams: DataFrame, pair_total: Column, word_total: Column,
-          min_count: int, k: int) -> DataFrame:
-    counted = pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("count"))
-    frequent = counted.where(F.col("count") >= min_count)
+def _unigrams_and_pairs(docs: DataFrame) -> DataFrame:
+    """Unigram and adjacent-pair counts from one pass over the token arrays.
+
+    Each token is exploded once with its successor; one grouping-sets aggregate counts
+    ``(word1)`` and ``(word1, word2)`` together (one exchange). Rows with ``word2`` NULL
+    are unigram counts; the others pair counts.
+    """
+    tokens = F.col("tokens")
+    with_next = F.transform(tokens, lambda t, i: F.struct(t.alias("word1"), F.get(tokens, i + 1).alias("word2")))
+    rows = docs.select(F.explode(with_next).alias("p")).select("p.word1", "p.word2")
+    counted = rows.groupingSets([["word1"], ["word1", "word2"]], "word1", "word2").agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid")
+    )
+    return counted.where((F.col("gid") == 1) | F.col("word2").isNotNull()).select(
+        "word1", F.when(F.col("gid") == 0, F.col("word2")).alias("word2"), "count"
+    )
+
+
+def _npmi(counts: DataFrame, pair_total: float, word_total: float, min_count: int, k: int) -> DataFrame:
+    unigrams = counts.where(F.col("word2").isNull()).select(F.col("word1").alias("word"), "count")
+    frequent = counts.where(F.col("word2").isNotNull() & (F.col("count") >= min_count))
     u1 = unigrams.select(F.col("word").alias("word1"), F.col("count").alias("c1"))
     u2 = unigrams.select(F.col("word").alias("word2"), F.col("count").alias("c2"))
     joined = frequent.join(u1, "word1").join(u2, "word2")
-    p_ab = F.col("count") / pair_total
-    p_a = F.col("c1") / word_total
-    p_b = F.col("c2") / word_total
+    p_ab = F.col("count") / F.lit(pair_total)
+    p_a = F.col("c1") / F.lit(word_total)
+    p_b = F.col("c2") / F.lit(word_total)
     npmi = F.try_divide(F.log(p_ab / (p_a * p_b)), -F.log(p_ab))
     return (
         joined.where(p_ab < 1)
@@ -203,26 +222,33 @@ def _npmi(pairs: DataFrame, unigrams: DataFrame, pair_total: Column, word_total:
     )
 
 
+def _counted(articles: DataFrame, tokens: Column, stop_words: DataFrame) -> tuple[DataFrame, float, float]:
+    """Persisted unigram/pair counts and their totals (words, pairs).
+
+    Only the aggregated counts are kept, never the tokens; the totals are two numbers read
+    from them, so every total includes pairs pruned later.
+    """
+    counts = _unigrams_and_pairs(_without_listed(articles, tokens, stop_words)).persist()
+    totals = counts.agg(
+        F.sum(F.when(F.col("word2").isNull(), F.col("count"))).alias("w"),
+        F.sum(F.when(F.col("word2").isNotNull(), F.col("count"))).alias("b"),
+    ).first()
+    return counts, float(totals["w"] or 0), float(totals["b"] or 0)
+
+
 def collocations_npmi(articles: DataFrame, stop_words: DataFrame, min_count: int = 500,
                       k: int = 39) -> DataFrame:
     """Top NPMI pairs after stop-word removal; ``P(ab)`` over all pairs, ``P(a)`` over all
     tokens; totals include pruned pairs."""
-    docs = _without_listed(articles, tx.trimmed_boundary_tokens(F.col("text")), stop_words)
-    unigrams = token_counts(docs.select(F.explode("tokens").alias("token")))
-    pairs = _pairs(docs, F.col("tokens"))
-    word_total = unigrams.agg(F.sum("count")).scalar()
-    pair_total = docs.agg(F.sum(F.greatest(F.size("tokens") - 1, F.lit(0)))).scalar()
-    return _npmi(pairs, unigrams, pair_total, word_total, min_count, k)
+    counts, words, pairs = _counted(articles, tx.trimmed_boundary_tokens(F.col("text")), stop_words)
+    return _npmi(counts, pairs, words, min_count, k)
 
 
 def bigram_npmi_by_tokens(articles: DataFrame, stop_words: DataFrame, min_count: int = 500,
                           k: int = 38) -> DataFrame:
     """Top NPMI pairs of squashed tokens with both probabilities over all kept tokens."""
-    docs = _without_listed(articles, tx.squashed_tokens(F.col("text")), stop_words)
-    unigrams = token_counts(docs.select(F.explode("tokens").alias("token")))
-    pairs = _pairs(docs, F.col("tokens"))
-    total = unigrams.agg(F.sum("count")).scalar()
-    return _npmi(pairs, unigrams, total, total, min_count, k)
+    counts, words, _ = _counted(articles, tx.squashed_tokens(F.col("text")), stop_words)
+    return _npmi(counts, words, words, min_count, k)
 
 
 def frequency_tiers(articles: DataFrame) -> DataFrame:

@@ -45,10 +45,14 @@ def _narrow(spark: SparkSession, base: str) -> DataFrame:
 def top_sellers(spark: SparkSession, base: str, k: int = 1) -> DataFrame:
     """Top taxpayers by receipt amount, answered from text, ORC and Parquet copies of the
     narrowed documents; the three answers must agree, and the Parquet one is returned."""
-    narrow = _narrow(spark, base)
+    # The documents are parsed once, into the Parquet copy; the text and ORC copies are
+    # written from it, reading only its three columns.
+    parquet_path = write_table(_narrow(spark, base), session.fresh_path(spark, "receipts-narrow-parquet"))
+    narrow = spark.read.parquet(parquet_path)
     answers = {}
     for fmt in ("text", "orc", "parquet"):
-        path = write_table(narrow, session.fresh_path(spark, f"receipts-narrow-{fmt}"), fmt)
+        path = parquet_path if fmt == "parquet" else write_table(
+            narrow, session.fresh_path(spark, f"receipts-narrow-{fmt}"), fmt)
         if fmt == "text":
             stored = (spark.read.schema(NARROW_SCHEMA).option("sep", "\t")
                       .option("nullValue", "\\N").csv(path))
