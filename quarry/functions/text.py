@@ -71,7 +71,11 @@ def space_tokens(text: Column) -> Column:
 
 
 def adjacent_pairs(tokens: Column) -> Column:
-    """Array of ``struct(first, second)`` for every adjacent pair of an array."""
+    """Array of ``struct(first, second)`` for every adjacent pair of an array.
+
+    Pass a column reference, not a computed expression: the expression would be evaluated
+    again for every element inside the lambda.
+    """
     return F.transform(
         F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))),
         lambda t, i: F.struct(t.alias("first"), F.get(tokens, i + 1).alias("second")),

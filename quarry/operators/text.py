@@ -131,7 +131,10 @@ def tf_idf(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def _pairs(docs: DataFrame, tokens: Column) -> DataFrame:
-    return docs.select(F.explode(tx.adjacent_pairs(tokens)).alias("p")).select(
+    # Tokens become a column first: inside the pair lambda an expression would be
+    # re-evaluated for every element.
+    arrays = docs.select(tokens.alias("__tokens"))
+    return arrays.select(F.explode(tx.adjacent_pairs(F.col("__tokens"))).alias("p")).select(
         F.col("p.first").alias("word1"), F.col("p.second").alias("word2")
     )
 
@@ -140,23 +143,22 @@ def word_continuations(articles: DataFrame, word: str | None = None, min_len: in
     """Adjacent pairs ``first_second`` starting with ``word``, counted, in pair order.
 
     The default word is the most frequent token of ``min_len`` or more characters (ties by
-    the smaller token); it is a one-row table joined by broadcast.
+    the smaller token), found by a distributed top-1 and then used as a literal filter.
     """
     tokens = tx.trimmed_boundary_tokens(F.col("text"))
     if word is None:
         counts = token_counts(_explode(articles, tokens))
-        chosen = (
+        top = (
             counts.where(F.length("word") >= min_len)
             .orderBy(F.col("count").desc(), F.col("word").asc())
-            .limit(1)
-            .select(F.col("word").alias("__w"))
+            .first()
         )
-    else:
-        chosen = articles.sparkSession.createDataFrame([(word,)], "__w string")
-    pairs = _pairs(articles, tokens)
-    hits = pairs.join(F.broadcast(chosen), pairs["word1"] == chosen["__w"])
+        if top is None:
+            return articles.sparkSession.createDataFrame([], "pair string, count bigint")
+        word = top["word"]
+    pairs = _pairs(articles, tokens).where(F.col("word1") == F.lit(word))
     pair = F.concat_ws("_", "word1", "word2")
-    return hits.groupBy(pair.alias("pair")).agg(F.count(F.lit(1)).alias("count")).orderBy("pair")
+    return pairs.groupBy(pair.alias("pair")).agg(F.count(F.lit(1)).alias("count")).orderBy("pair")
 
 
 def _stop_list(stop_words: DataFrame) -> list[str] | None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import estimate as ops
 from quarry.plans import inputs
@@ -13,7 +14,12 @@ SUMMARY_COLUMNS = ("trip_distance", "fare_amount", "tip_amount")
 
 
 def _trips(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.table(spark, base, "trips")
+    """Trips with zone-less times read as session-time (UTC) timestamps."""
+    trips = inputs.table(spark, base, "trips")
+    return trips.select(*[
+        F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+        for f in trips.schema.fields
+    ])
 
 
 def _durations(spark: SparkSession, base: str) -> DataFrame:

@@ -89,7 +89,7 @@ def frequency_tiers(spark: SparkSession, base: str, out: str | None = None) -> D
     tiers = ops.frequency_tiers(inputs.articles(spark, base))
     path = out or session.fresh_path(spark, "frequency_tiers")
     tiers.write.mode("overwrite").partitionBy("tier").parquet(path)
-    return spark.read.parquet(path).select("tier", "word", "count")
+    return spark.read.schema(tiers.schema).parquet(path).select("tier", "word", "count")
 
 
 def capitalised_counts(spark: SparkSession, base: str, observation: Observation | None = None) -> DataFrame:
