@@ -27,6 +27,30 @@ def _explode(docs: DataFrame, tokens: Column, keep_doc: bool = False) -> DataFra
     return docs.select(*cols, F.explode(tokens).alias("token"))
 
 
+MODES = {
+    "space": lambda text, lower: tx.space_tokens(F.lower(text) if lower else text),
+    "boundary": lambda text, lower: tx.boundary_tokens(text, lower),
+    "boundary_trim": lambda text, lower: tx.trimmed_boundary_tokens(text, lower),
+    "ascii_letters": lambda text, lower: tx.ascii_letter_runs(F.lower(text) if lower else text),
+    "squash": lambda text, lower: tx.squashed_tokens(text, lower),
+    "first_word": lambda text, lower: tx.first_word_tokens(text, lower),
+    "words": lambda text, lower: tx.word_runs(text, lower),
+}
+
+
+def tokens(docs: DataFrame, mode: str = "words", lower: bool = True,
+           stop_words: DataFrame | None = None) -> DataFrame:
+    """``(doc_id, pos, token)`` in one of the tokeniser modes: ``space`` (single spaces, empty
+    tokens kept), ``boundary``, ``boundary_trim``, ``ascii_letters``, ``squash``,
+    ``first_word`` or ``words``. Stop words, when given, are removed before positions are
+    assigned, so positions stay consecutive."""
+    array = MODES[mode](F.col("text"), lower)
+    if stop_words is not None:
+        docs = _without_listed(docs.select("doc_id", "text"), array, stop_words, keep=["doc_id"])
+        array = F.col("tokens")
+    return docs.select("doc_id", F.posexplode(array).alias("pos", "token"))
+
+
 def token_positions(articles: DataFrame) -> DataFrame:
     """One row per lower-cased word-character run: ``(doc_id, pos, token)``, ``pos`` 0-based."""
     return articles.select("doc_id", F.posexplode(tx.word_runs(F.col("text"))).alias("pos", "token"))
@@ -169,23 +193,26 @@ def _stop_list(stop_words: DataFrame) -> list[str] | None:
     return sorted(r["word"] for r in rows)
 
 
-def _without_listed(docs: DataFrame, tokens: Column, stop_words: DataFrame) -> DataFrame:
+def _without_listed(docs: DataFrame, tokens: Column, stop_words: DataFrame,
+                    keep: list[str] | None = None) -> DataFrame:
     """``docs`` with column ``tokens`` holding the token array minus stop words, order kept.
 
     A bounded stop list is filtered inside each array (no shuffle). A larger one is joined
     to the exploded tokens and the arrays are rebuilt per article row by position.
     """
+    keep = keep or []
     listed = _stop_list(stop_words)
     if listed is not None:
         if not listed:
-            return docs.select(tokens.alias("tokens"))
+            return docs.select(*keep, tokens.alias("tokens"))
         # ``isin`` over literals becomes a hash-set lookup (InSet), not a scan of the list.
-        return docs.select(F.filter(tokens, lambda t: ~t.isin(*listed)).alias("tokens"))
-    rows = docs.select(F.monotonically_increasing_id().alias("__row"), tokens.alias("__t"))
-    exploded = rows.select("__row", F.posexplode("__t").alias("__pos", "token"))
+        return docs.select(*keep, F.filter(tokens, lambda t: ~t.isin(*listed)).alias("tokens"))
+    rows = docs.select(*keep, F.monotonically_increasing_id().alias("__row"), tokens.alias("__t"))
+    exploded = rows.select(*keep, "__row", F.posexplode("__t").alias("__pos", "token"))
     kept = remove_words(exploded, tx.stop_set(stop_words))
-    rebuilt = kept.groupBy("__row").agg(F.array_sort(F.collect_list(F.struct("__pos", "token"))).alias("__s"))
-    return rebuilt.select(F.transform("__s", lambda s: s["token"]).alias("tokens"))
+    rebuilt = kept.groupBy(*keep, "__row").agg(
+        F.array_sort(F.collect_list(F.struct("__pos", "token"))).alias("__s"))
+    return rebuilt.select(*keep, F.transform("__s", lambda s: s["token"]).alias("tokens"))
 
 
 def _unigrams_and_pairs(docs: DataFrame) -> DataFrame:

@@ -24,3 +24,33 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Text files below ``path`` (a glob or a nested folder) as rows ``value``."""
+    return spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema, sep: str = "\t", header: bool = False) -> DataFrame:
+    """Tab-, pipe- or ``sep``-separated files with a declared schema; fields that do not fit
+    their type become NULL."""
+    return spark.read.schema(schema).option("sep", sep).option("header", header).option("mode", "PERMISSIVE").csv(path)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header and inferred types; malformed rows are dropped. Inference reads the
+    data an extra time, so declared schemas are preferred for large inputs."""
+    return (spark.read.option("header", True).option("inferSchema", True)
+            .option("mode", "DROPMALFORMED").csv(path))
+
+
+def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A Parquet or ORC table."""
+    return spark.read.format(fmt).load(path)
+
+
+def register_views(spark: SparkSession, base: str, names) -> list[str]:
+    """Temporary views over the tables ``names`` of folder ``base``, for ``spark.sql``."""
+    for name in names:
+        read_table(spark, base, name).createOrReplaceTempView(name)
+    return list(names)
