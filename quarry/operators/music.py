@@ -170,22 +170,42 @@ def plays_in_range(plays: DataFrame, after: int, before: int, n: int = 4) -> Dat
     return ranked.select("user_id", F.col("seq").cast("int").alias("seq"), "ts", "track_id")
 
 
-def expiring_play_counts(plays: DataFrame, ttls: Sequence[int] = (10, 60, 300)) -> DataFrame:
+def expiring_play_counts(plays: DataFrame, ttls: Sequence[int] = (10, 60, 300),
+                         bucket_seconds: int = 86_400) -> DataFrame:
     """Per user and ttl, counters over maximal runs of plays whose consecutive gaps are at
     most ``ttl`` seconds.
 
-    A session-window aggregate: each play opens ``[ts, ts + ttl]`` and overlapping windows
-    merge. Spark sorts by key and merges sessions inside each map task before the shuffle,
-    so a heavy user's plays arrive already collapsed into sessions.
+    Two phases, so a user with a large share of all plays is not sessionised in one task:
+    session windows are formed per (user, ttl, time bucket), which splits a heavy user by
+    bucket; then only each bucket's first and last session can merge with a neighbouring
+    bucket, so the cross-bucket chaining runs over at most two rows per user and bucket.
+    Sessions strictly inside a bucket are final after the first phase.
     """
     with_ttl = plays.where(F.col("ts").isNotNull()).select(
         "user_id", "ts", F.explode(F.array(*[F.lit(int(t)) for t in ttls])).alias("ttl")
     )
     gap = F.concat(F.col("ttl").cast("string"), F.lit(" seconds"))
-    sessions = with_ttl.groupBy("user_id", "ttl", F.session_window(F.timestamp_seconds("ts"), gap)).agg(
+    bucket = F.floor(F.col("ts") / bucket_seconds).alias("bucket")
+    local = with_ttl.groupBy("user_id", "ttl", bucket, F.session_window(F.timestamp_seconds("ts"), gap)).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("plays")
     )
-    return sessions.select("user_id", F.col("ttl").cast("int").alias("ttl"), "first_ts", "last_ts", "plays")
+    in_bucket = Window.partitionBy("user_id", "ttl", "bucket")
+    marked = local.withColumn("__edge", (F.col("first_ts") == F.min("first_ts").over(in_bucket))
+                              | (F.col("first_ts") == F.max("first_ts").over(in_bucket)))
+    cols = ["user_id", "ttl", "first_ts", "last_ts", "plays"]
+    interior = marked.where(~F.col("__edge")).select(*cols)
+    edges = marked.where("__edge")
+    in_user = Window.partitionBy("user_id", "ttl").orderBy("first_ts")
+    starts = F.lag("last_ts").over(in_user).isNull() | (F.col("first_ts") - F.lag("last_ts").over(in_user) > F.col("ttl"))
+    chained = edges.withColumn("__new", starts.cast("int")).withColumn(
+        "__chain", F.sum("__new").over(in_user.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    merged = chained.groupBy("user_id", "ttl", "__chain").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("plays").alias("plays")
+    ).select(*cols)
+    return interior.unionByName(merged).select(
+        "user_id", F.col("ttl").cast("int").alias("ttl"), "first_ts", "last_ts", F.col("plays").cast("bigint").alias("plays")
+    )
 
 
 def recent_plays(plays: DataFrame, n: int = 100) -> DataFrame:

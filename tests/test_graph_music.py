@@ -99,3 +99,14 @@ def test_normalised_weights_sum_to_one(spark, sf001):
     from pyspark.sql import functions as F
     sums = music.co_listen_edges(spark, sf001).groupBy("src").agg(F.sum("weight").alias("s")).collect()
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in sums)
+
+
+def test_expiring_counts_chain_across_buckets(spark):
+    ts = [0, 8, 16, 24, 40, 95, 101, 200]
+    plays = spark.createDataFrame([(1, 1, 1, t) for t in ts] + [(2, 1, 1, 5)],
+                                  "user_id long, artist_id long, track_id long, ts long")
+    want = sorted(tuple(r) for r in mops.expiring_play_counts(plays, (10,), bucket_seconds=10**9).collect())
+    for width in (5, 7, 10, 33):
+        got = sorted(tuple(r) for r in mops.expiring_play_counts(plays, (10,), bucket_seconds=width).collect())
+        assert got == want
+    assert want == [(1, 10, 0, 24, 4), (1, 10, 40, 40, 1), (1, 10, 95, 101, 2), (1, 10, 200, 200, 1), (2, 10, 5, 5, 1)]
