@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from quarry import session
 from quarry.functions import text as tx
 from quarry.operators.core import bounded_broadcast, nth, remove_words
 
@@ -252,12 +253,14 @@ def _npmi(counts: DataFrame, pair_total: float, word_total: float, min_count: in
 
 
 def _counted(articles: DataFrame, tokens: Column, stop_words: DataFrame) -> tuple[DataFrame, float, float]:
-    """Persisted unigram/pair counts and their totals (words, pairs).
+    """Checkpointed unigram/pair counts and their totals (words, pairs).
 
-    Only the aggregated counts are kept, never the tokens; the totals are two numbers read
-    from them, so every total includes pairs pruned later.
+    Only the aggregated counts are written, never the tokens; the totals are two numbers
+    read from them, so every total includes pairs pruned later. A reliable checkpoint
+    (rather than a cache) leaves nothing pinned in executor memory after the job.
     """
-    counts = _unigrams_and_pairs(_without_listed(articles, tokens, stop_words)).persist()
+    session.checkpoint_dir(articles.sparkSession)
+    counts = _unigrams_and_pairs(_without_listed(articles, tokens, stop_words)).checkpoint(eager=True)
     totals = counts.agg(
         F.sum(F.when(F.col("word2").isNull(), F.col("count"))).alias("w"),
         F.sum(F.when(F.col("word2").isNotNull(), F.col("count"))).alias("b"),

@@ -19,7 +19,8 @@ def stop_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "log_lines")
+    """Raw log lines, spread over the cores before the per-line regular expressions."""
+    return spread(read_table(spark, base, "log_lines"))
 
 
 def server_log(spark: SparkSession, base: str) -> DataFrame:
@@ -33,15 +34,15 @@ def requests(spark: SparkSession, base: str) -> DataFrame:
 
 def receipt_documents(spark: SparkSession, base: str) -> DataFrame:
     """The de-duplicated fiscal documents."""
-    return receipts.parse_documents(read_table(spark, base, "receipts_json"))
+    return receipts.parse_documents(spread(read_table(spark, base, "receipts_json")))
 
 
 def posts(spark: SparkSession, base: str) -> DataFrame:
-    return forum.parse_posts(read_table(spark, base, "forum_dump"))
+    return forum.parse_posts(spread(read_table(spark, base, "forum_dump")))
 
 
 def users(spark: SparkSession, base: str) -> DataFrame:
-    return forum.parse_users(read_table(spark, base, "forum_dump"))
+    return forum.parse_users(spread(read_table(spark, base, "forum_dump")))
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:

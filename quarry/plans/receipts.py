@@ -13,7 +13,7 @@ from quarry.operators import receipts as ops
 from quarry.plans import inputs
 from quarry.sources import receipts as src
 from quarry.sources.sinks import write_table
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def ingest_receipts(spark: SparkSession, base: str, out: str | None = None,
     quarantined lines as Parquet. The tables are replaced whole on a rerun, and a run that
     stops before its commit leaves the previous table in place, so reruns never duplicate."""
     tag = session.source_tag(base)
-    raw = read_table(spark, base, "receipts_json")
+    raw = spread(read_table(spark, base, "receipts_json"))
     docs_path = out or session.table_path(spark, f"receipts-{tag}")
     bad_path = quarantine_out or session.table_path(spark, f"receipts-quarantine-{tag}")
     write_table(src.quarantine(raw), bad_path)
