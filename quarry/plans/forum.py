@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry import session
 from quarry.operators import forum as ops
@@ -36,3 +37,11 @@ def tag_rank_shift(spark: SparkSession, base: str, year: int = 2016, since: int
 
 def activity_by_age(spark: SparkSession, base: str) -> DataFrame:
     return ops.activity_by_age(inputs.posts(spark, base), inputs.users(spark, base))
+
+
+def posts_in_month(spark: SparkSession, base: str, month: str = "2016-07") -> DataFrame:
+    """Posts of one ``YYYY-MM`` month, read from the stored table partitioned by year and month,
+    so only that month's folder is scanned."""
+    stored = ingest_forum_posts(spark, base)
+    year = int(month[:4])
+    return stored.where((F.col("year") == year) & (F.col("month") == month))

@@ -101,3 +101,8 @@ def cell_prefix_scan(spark: SparkSession, base: str, prefix: str | None = None,
 
 def register_profile(spark: SparkSession, base: str) -> DataFrame:
     return ops.register_profile(inputs.receipt_documents(spark, base))
+
+
+def quarantined_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Fiscal lines that are not one JSON object (truncated or garbled deliveries), unchanged."""
+    return src.quarantine(spread(read_table(spark, base, "receipts_json")))

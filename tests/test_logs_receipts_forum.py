@@ -18,7 +18,7 @@ CASES = [
     (receipts, "morning_heavy_sellers", True), (receipts, "shift_violations", True),
     (receipts, "receipt_cells", False), (receipts, "cell_prefix_scan", True), (receipts, "register_profile", False),
     (forum, "ingest_forum_posts", False), (forum, "posts_per_month", True), (forum, "tag_rank_shift", True),
-    (forum, "activity_by_age", True),
+    (forum, "activity_by_age", True), (receipts, "quarantined_receipts", False), (forum, "posts_in_month", False),
 ]
 
 
