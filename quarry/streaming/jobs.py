@@ -80,7 +80,8 @@ def running_word_count(spark: SparkSession, base: str, min_len: int = 4, k: int
         F.length("word") >= min_len
     )
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    final = run_to_completion(spark, counts, "running_word_count", base, "complete",
+    # Update mode: each batch writes only the words it changed, not the whole vocabulary.
+    final = run_to_completion(spark, counts, "running_word_count", base, "update", keys=["word"],
                               checkpoint=checkpoint, sink=sink)
     return final.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
 
