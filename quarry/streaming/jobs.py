@@ -36,12 +36,14 @@ def receipts_running_total(spark: SparkSession, base: str, watermark: str = "30
     """Distinct receipt documents and their summed amount over fiscal lines read as a stream.
 
     Copies are dropped by ``oid`` in streaming state, bounded by a watermark on the receive
-    time (the arrival order of the lines); the running figures are a global aggregate in
-    complete mode.
+    time (the arrival order of the lines); copies arriving further apart than the watermark
+    delay would count twice. The running figures are a global aggregate in complete mode.
     """
     lines = stream_table(spark, base, "receipts_json", LINES)
     docs = receipts.documents_with_line(lines).where(F.col("subtype") == "receipt")
-    unique = docs.withWatermark("receive_time", watermark).dropDuplicates(["oid"])
+    # De-duplicates on the id alone; the state for an id is dropped once the watermark has
+    # passed its receive time plus the delay, so the state stays bounded.
+    unique = docs.withWatermark("receive_time", watermark).dropDuplicatesWithinWatermark(["oid"])
     totals = unique.agg(F.count(F.lit(1)).alias("documents"), F.sum("total_sum").alias("total"))
     return run_to_completion(spark, totals, "receipts_running_total", base, "complete",
                              checkpoint=checkpoint, sink=sink)

@@ -123,3 +123,20 @@ def test_running_mutual_friends_batches(spark, scratch):
     assert got == [(1, 1, 3), (1, 2, 3), (2, 1, 2), (2, 3, 4)]
     lists = spark.read.option("recursiveFileLookup", "true").parquet(table)
     assert _rows(gops.mutual_friends(lists, 50)) == [(1, 1, 3), (1, 2, 3), (2, 1, 2), (2, 3, 4)]
+
+
+def test_receipts_total_restart_ignores_late_copy(spark, scratch):
+    table = os.path.join(scratch, "receipts_json.parquet")
+
+    def doc(oid, total):
+        # Made-up fiscal documents for the test.
+        return (f'{{"_id":{{"$oid":"{oid}"}},"subtype":"receipt","receiveDate":{{"$date":1704067200000}},'
+                f'"content":{{"userInn":"001","totalSum":{total}}}}}',)
+
+    spark.createDataFrame([doc("a", 5), doc("b", 7), ('{"_id":',)], "line string").write.parquet(f"{table}/1")
+    places = _places(scratch, "rt")
+    first = jobs.receipts_running_total(spark, scratch, **places).first()
+    assert (first["documents"], first["total"]) == (2, 12)
+    spark.createDataFrame([doc("a", 5), doc("c", 1)], "line string").write.parquet(f"{table}/2")
+    second = jobs.receipts_running_total(spark, scratch, **places).first()
+    assert (second["documents"], second["total"]) == (3, 13)
