@@ -208,9 +208,14 @@ def expiring_play_counts(plays: DataFrame, ttls: Sequence[int] = (10, 60, 300),
     )
 
 
-def recent_plays(plays: DataFrame, n: int = 100) -> DataFrame:
-    """Per user, the track ids of the newest ``n`` plays (ts desc, track desc)."""
+def recent_plays(plays: DataFrame, n: int = 100, start: int = 0, stop: int | None = None) -> DataFrame:
+    """Per user, the track ids of the newest ``n`` plays (ts desc, track desc), optionally only
+    positions ``start``..``stop`` (0-based, inclusive) of that list. Only ``n`` rows per
+    user are ever gathered."""
     ranked = top_n_per_key(plays, ["user_id"], [F.col("ts").desc(), F.col("track_id").desc()], n, "rn")
+    if start or stop is not None:
+        last = n - 1 if stop is None else min(stop, n - 1)
+        ranked = ranked.where(F.col("rn").between(start + 1, last + 1))
     return ranked.groupBy("user_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rn", "track_id"))), lambda s: s["track_id"]).alias("tracks")
     )

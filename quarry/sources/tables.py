@@ -54,3 +54,15 @@ def register_views(spark: SparkSession, base: str, names) -> list[str]:
     for name in names:
         read_table(spark, base, name).createOrReplaceTempView(name)
     return list(names)
+
+
+def from_rows(spark: SparkSession, rows, schema) -> DataFrame:
+    """A typed table from local rows of text fields (for small lookup tables and tests):
+    each field is cast to its declared type, and a value that does not fit becomes NULL."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    fields = schema.fields if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema.fields
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
+    raw = spark.createDataFrame([tuple(None if v is None else str(v) for v in r) for r in rows], text)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])

@@ -110,3 +110,10 @@ def test_expiring_counts_chain_across_buckets(spark):
         got = sorted(tuple(r) for r in mops.expiring_play_counts(plays, (10,), bucket_seconds=width).collect())
         assert got == want
     assert want == [(1, 10, 0, 24, 4), (1, 10, 40, 40, 1), (1, 10, 95, 101, 2), (1, 10, 200, 200, 1), (2, 10, 5, 5, 1)]
+
+
+def test_recent_items_capped_and_sliced(spark):
+    plays = spark.createDataFrame([(1, 1, i, i) for i in range(110)], "user_id long, artist_id long, track_id long, ts long")
+    full = mops.recent_plays(plays, 100).first()["tracks"]
+    assert full == list(range(109, 9, -1))
+    assert mops.recent_plays(plays, 100, start=2, stop=4).first()["tracks"] == [107, 106, 105]

@@ -81,3 +81,8 @@ def test_tokeniser_modes(spark):
     stops = spark.createDataFrame([("it",)], "word string")
     assert [(r["pos"], r["token"]) for r in tops.tokens(docs, "words", stop_words=stops).orderBy("pos").collect()] == [
         (0, "hello"), (1, "wörld_2"), (2, "s"), (3, "x")]
+
+
+def test_typed_rows_from_text(spark):
+    df = tables.from_rows(spark, [("1", "2.5", "x"), ("oops", None, "y")], "id int, v double, s string")
+    assert [tuple(r) for r in df.collect()] == [(1, 2.5, "x"), (None, None, "y")]
