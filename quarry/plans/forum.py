@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from quarry import session
 from quarry.operators import forum as ops
 from quarry.plans import inputs
-from quarry.sources.sinks import write_partitioned, write_table
+from quarry.sources.sinks import read_partitioned, write_partitioned, write_table
 
 
 def ingest_forum_posts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Stores the posts partitioned by year and month, replacing only the partitions
     present in this input; returns the stored rows."""
-    path = out or session.table_path(spark, f"forum-posts-{session.source_tag(base)}")
+    root = out or session.table_path(spark, f"forum-posts-{session.source_tag(base)}")
     posts = inputs.posts(spark, base)
-    write_partitioned(posts, path, ["year", "month"])
-    return spark.read.schema(posts.schema).parquet(path).select(*posts.columns)
+    write_partitioned(posts, root, ["year", "month"])
+    return read_partitioned(spark, root, ["year", "month"], posts.schema).select(*posts.columns)
 
 
 def ingest_forum_users(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from quarry import session
 from quarry.operators import receipts as ops
 from quarry.plans import inputs
 from quarry.sources import receipts as src
+from quarry.sources import versions
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table, spread
 
@@ -27,14 +28,15 @@ NARROW_SCHEMA = T.StructType([
 def ingest_receipts(spark: SparkSession, base: str, out: str | None = None,
                     quarantine_out: str | None = None) -> DataFrame:
     """Parses fiscal documents, keeps one copy per ``oid``, stores documents and the
-    quarantined lines as Parquet. The tables are replaced whole on a rerun, and a run that
-    stops before its commit leaves the previous table in place, so reruns never duplicate."""
+    quarantined lines as Parquet. Each run writes a new version of both tables and readers
+    take the newest committed one, so a rerun never duplicates documents and a run that
+    stops before its commit is ignored."""
     tag = session.source_tag(base)
     raw = spread(read_table(spark, base, "receipts_json"))
-    docs_path = out or session.table_path(spark, f"receipts-{tag}")
-    bad_path = quarantine_out or session.table_path(spark, f"receipts-quarantine-{tag}")
-    write_table(src.quarantine(raw), bad_path)
-    write_table(src.parse_documents(raw), docs_path)
+    docs_root = out or session.table_path(spark, f"receipts-{tag}")
+    bad_root = quarantine_out or session.table_path(spark, f"receipts-quarantine-{tag}")
+    write_table(src.quarantine(raw), versions.new_version(bad_root), mode="errorifexists")
+    docs_path = write_table(src.parse_documents(raw), versions.new_version(docs_root), mode="errorifexists")
     return spark.read.parquet(docs_path)
 
 

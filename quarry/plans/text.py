@@ -88,7 +88,7 @@ def frequency_tiers(spark: SparkSession, base: str, out: str | None = None) -> D
     """Word tiers, stored partitioned by tier so a lookup reads one tier folder."""
     tiers = ops.frequency_tiers(inputs.articles(spark, base))
     path = out or session.fresh_path(spark, "frequency_tiers")
-    tiers.write.mode("overwrite").partitionBy("tier").parquet(path)
+    tiers.write.mode("errorifexists").partitionBy("tier").parquet(path)
     return spark.read.schema(tiers.schema).parquet(path).select("tier", "word", "count")
 
 

@@ -1,14 +1,18 @@
-"""Writers: Parquet and other formats, delimited text, partitioned tables with dynamic overwrite."""
+"""Writers: Parquet and other formats, delimited text, and partitioned tables written as runs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sources import versions
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
-    """Create-table-as-select into ``path`` in ``fmt`` (parquet, orc, text-delimited csv)."""
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> str:
+    """Create-table-as-select into ``path`` in ``fmt`` (parquet, orc, text-delimited csv).
+    An existing ``path`` is an error unless another ``mode`` is asked for."""
     writer = df.write.mode(mode)
     if fmt in ("text", "csv", "tsv"):
         writer.option("sep", "\t").option("header", "false").option("nullValue", "\\N").csv(path)
@@ -21,27 +25,59 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", files: int | None
                     header: bool = False) -> str:
     """Tab- (or ``sep``-) separated folder; ``files`` bounds the number of part files."""
     out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+    out.write.mode("errorifexists").option("sep", sep).option("header", header).csv(path)
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> str:
-    """Writes partitioned by ``cols``, replacing only the partitions present in ``df``.
+def write_partitioned(df: DataFrame, root: str, cols: Sequence[str]) -> str:
+    """Writes ``df`` partitioned by ``cols`` as a new run of the table at ``root``; rows with a
+    NULL partition value are dropped first.
 
-    Rows with a NULL partition value are dropped first.
+    Each run lands in its own hidden folder, and :func:`read_partitioned` serves every
+    partition from the newest committed run that wrote it. So a run replaces exactly the
+    partitions present in its input, and no earlier file is removed.
     """
-    spark = df.sparkSession
     cond = None
     for c in cols:
         term = df[c].isNotNull()
         cond = term if cond is None else cond & term
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.where(cond).write.mode("overwrite").partitionBy(*cols).parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    path = versions.new_version(root)
+    df.where(cond).write.mode("errorifexists").partitionBy(*cols).parquet(path)
     return path
+
+
+def read_partitioned(spark: SparkSession, root: str, cols: Sequence[str], schema=None) -> DataFrame | None:
+    """The current rows of a table written by :func:`write_partitioned` (None if empty).
+
+    Only folder names are listed on the driver; each partition is read from the newest
+    committed run holding it.
+    """
+    owner: dict[tuple, str] = {}
+    for run in versions.children(spark, root, versions.PREFIX):
+        run_path = f"{root.rstrip('/')}/{run}"
+        if not versions.committed(spark, run_path):
+            continue
+        for leaf in _leaves(spark, run_path, list(cols)):
+            owner[leaf] = run_path
+    if not owner:
+        return None
+    by_run: dict[str, list[str]] = {}
+    for leaf, run_path in owner.items():
+        by_run.setdefault(run_path, []).append(run_path + "/" + "/".join(leaf))
+    parts = []
+    for run_path, leaves in sorted(by_run.items()):
+        reader = spark.read.option("basePath", run_path)
+        if schema is not None:
+            reader = reader.schema(schema)
+        parts.append(reader.parquet(*leaves))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _leaves(spark: SparkSession, path: str, cols: list[str]) -> list[tuple]:
+    if not cols:
+        return [()]
+    out = []
+    for name in versions.children(spark, path, f"{cols[0]}="):
+        for rest in _leaves(spark, f"{path}/{name}", cols[1:]):
+            out.append((name, *rest))
+    return out

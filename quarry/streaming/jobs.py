@@ -22,7 +22,8 @@ from quarry.functions import text as tx
 from quarry.operators import graph as gops
 from quarry.sources import articles as art
 from quarry.sources import logs, receipts
-from quarry.streaming.runner import final_rows, locations, run_available, run_to_completion, stream_table
+from quarry.streaming.runner import (final_rows, locations, read_batches, run_available, run_to_completion,
+                                     stream_table, write_batch)
 
 LINES = T.StructType([T.StructField("line", T.StringType())])
 FILE_LINES = T.StructType([T.StructField("file", T.StringType()), T.StructField("line", T.StringType())])
@@ -189,12 +190,8 @@ def play_sessions_stream(spark: SparkSession, base: str, ttl: int = 300, waterma
     default_checkpoint, default_sink = locations(spark, "play_sessions_stream", base)
     sink = sink or default_sink
     run_available(sessions, "append", checkpoint or default_checkpoint, sink)
-    schema = T.StructType(list(SESSION_OUT.fields) + [T.StructField("__batch", T.LongType())])
-    try:
-        rows = spark.read.schema(schema).parquet(sink)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
+    rows = read_batches(spark, sink, SESSION_OUT)
+    if rows is None:
         return spark.createDataFrame([], "user_id long, first_ts long, last_ts long, plays long")
     latest = F.max("__batch").over(Window.partitionBy("user_id"))
     current = rows.withColumn("__latest", latest).where(F.col("closed") | (F.col("__batch") == F.col("__latest")))
@@ -214,7 +211,7 @@ def running_top_mutual_friends(spark: SparkSession, base: str, k: int = 50, max_
     sink = sink or default_sink
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        gops.mutual_friends(batch, k).write.mode("overwrite").parquet(f"{sink}/__batch={batch_id}")
+        write_batch(gops.mutual_friends(batch, k), sink, batch_id)
 
     session.checkpoint_dir(spark)
     query = (lists.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or default_checkpoint)

@@ -1,8 +1,9 @@
 """Running a streaming query to completion and reading its final result.
 
-Every micro-batch is written by ``foreachBatch`` to its own folder ``__batch=<id>`` in
-overwrite mode, so a batch replayed after a failure replaces itself instead of adding
-rows. The final answer is read back according to the output mode.
+Every micro-batch is written by ``foreachBatch`` as a new committed version below its own
+folder ``batch-<id>``. A batch replayed after a failure writes another version of the same
+batch, and readers take only the newest committed version of each batch, so replays never
+add rows and nothing is deleted. The final answer is read back according to the output mode.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry import session
+from quarry.sources import versions
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType,
@@ -51,7 +53,7 @@ def run_available(result: DataFrame, mode: str, checkpoint: str, sink: str) -> N
     """Runs ``result`` with ``availableNow`` until the input is drained."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/__batch={batch_id}")
+        write_batch(batch, sink, batch_id)
 
     query = (
         result.writeStream.outputMode(mode)
@@ -63,18 +65,34 @@ def run_available(result: DataFrame, mode: str, checkpoint: str, sink: str) -> N
     query.awaitTermination()
 
 
+def write_batch(batch: DataFrame, sink: str, batch_id: int) -> str:
+    """Writes one micro-batch as a new version of its batch folder."""
+    path = versions.new_version(f"{sink.rstrip('/')}/batch-{batch_id:012d}")
+    batch.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame | None:
+    """Rows of the newest committed version of every batch, with ``__batch``; None if none."""
+    paths = []
+    for name in versions.children(spark, sink, "batch-"):
+        current = versions.latest(spark, f"{sink.rstrip('/')}/{name}")
+        if current is not None:
+            paths.append(current)
+    if not paths:
+        return None
+    batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"batch-(\d+)/", 1).cast("long")
+    return spark.read.schema(schema).parquet(*paths).withColumn("__batch", batch_id)
+
+
 def final_rows(spark: SparkSession, sink: str, schema: T.StructType, mode: str,
                keys: Sequence[str] = ()) -> DataFrame:
     """The final answer: last batch (complete), all rows (append) or the latest row per key
     (update)."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("__batch", T.LongType())])
-    try:
-        rows = spark.read.schema(with_batch).parquet(sink)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
+    rows = read_batches(spark, sink, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    names = [f.name for f in schema.fields if f.name != "__batch"]
+    names = [f.name for f in schema.fields]
     if mode == "complete":
         last = rows.agg(F.max("__batch")).first()[0]
         return rows.where(F.col("__batch") == last).select(*names)

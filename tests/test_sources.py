@@ -18,6 +18,11 @@ def test_recursive_lines_and_delimited_round_trip(spark, scratch):
     assert sorted(r["value"] for r in tables.read_lines(spark, f"{scratch}/a").collect()) == ["x", "y", "z"]
     df = spark.createDataFrame([(1, "a|b", None), (2, "c", 3.5)], "id int, s string, v double")
     path = sinks.write_delimited(df, f"{scratch}/tsv", files=1)
+    try:
+        sinks.write_delimited(df, path)
+        raise AssertionError("an existing folder must not be replaced")
+    except Exception as exists:
+        assert "already exists" in str(exists) or "PATH_ALREADY_EXISTS" in str(exists)
     back = tables.read_delimited(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [(1, "a|b", None), (2, "c", 3.5)]
 
@@ -50,14 +55,17 @@ def test_table_formats_round_trip(spark, scratch):
         assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
-def test_dynamic_partition_overwrite_keeps_other_partitions(spark, scratch):
+def test_partition_runs_replace_only_present_partitions(spark, scratch):
     path = f"{scratch}/parts"
-    first = spark.createDataFrame([(1, 2015, "a"), (2, 2016, "b"), (3, None, "c")], "id int, year int, v string")
-    sinks.write_partitioned(first, path, ["year"])
-    sinks.write_partitioned(spark.createDataFrame([(4, 2016, "d")], "id int, year int, v string"), path, ["year"])
-    got = sorted((r["id"], r["year"]) for r in spark.read.parquet(path).collect())
-    assert got == [(1, 2015), (4, 2016)]
-    assert spark.read.parquet(path).where(F.col("year") == 2016).count() == 1
+    schema = "id int, year int, v string"
+    first = spark.createDataFrame([(1, 2015, "a"), (2, 2016, "b"), (3, None, "c")], schema)
+    run1 = sinks.write_partitioned(first, path, ["year"])
+    sinks.write_partitioned(spark.createDataFrame([(4, 2016, "d")], schema), path, ["year"])
+    current = sinks.read_partitioned(spark, path, ["year"])
+    assert sorted((r["id"], r["year"]) for r in current.collect()) == [(1, 2015), (4, 2016)]
+    assert current.where(F.col("year") == 2016).count() == 1
+    # The first run's files are still there; only readers moved on.
+    assert spark.read.parquet(run1).count() == 2
 
 
 def test_views_for_sql(spark, sf0001):
