@@ -54,7 +54,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_DIR_CONF} to a shared folder; jobs that iterate or keep state need it"
             )
         configured = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, configured)
+        try:
+            spark.conf.set(CHECKPOINT_DIR_CONF, configured)
+        except Exception:
+            # Some sessions reject core settings at runtime; the context setting below suffices.
+            pass
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

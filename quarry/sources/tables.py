@@ -20,8 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     as one split (one row group) would otherwise put all tokenising on one task.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context: read the input as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
