@@ -7,6 +7,8 @@ is a partial (map-side) aggregate, one exchange and a final aggregate.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -115,7 +117,10 @@ def name_counts(articles: DataFrame, stop_words: DataFrame, min_share: float = 0
     grouped = kept.groupBy("word").agg(
         F.count_if("shaped").alias("name_count"), F.count(F.lit(1)).alias("total")
     )
-    return grouped.where(F.col("name_count") >= F.col("total") * F.lit(min_share)).orderBy(
+    # Exact share test in integers: name_count / total >= num / den.
+    share = Fraction(min_share).limit_denominator(1_000_000)
+    exact = F.col("name_count") * F.lit(share.denominator) >= F.col("total") * F.lit(share.numerator)
+    return grouped.where(exact).orderBy(
         F.col("name_count").desc(), F.col("word").asc()
     )
 
