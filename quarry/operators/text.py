@@ -305,3 +305,18 @@ def capitalised_counts(articles: DataFrame, observation: Observation | None = No
     if observation is not None:
         counted = counted.observe(observation, F.count(F.lit(1)).alias("total"))
     return token_counts(counted).orderBy(F.col("count").desc(), F.col("word").asc())
+
+
+def tier_lookup(tiers: DataFrame, tier: int | None = None, length: int | None = None,
+                prefix: str | None = None) -> DataFrame:
+    """Words of stored frequency tiers: those of one ``tier``, and/or of a given ``length``
+    and ``prefix``. On the table stored by tier, the tier filter reads one partition folder
+    and the prefix is pushed to the scan."""
+    out = tiers
+    if tier is not None:
+        out = out.where(F.col("tier") == tier)
+    if length is not None:
+        out = out.where(F.length("word") == length)
+    if prefix is not None:
+        out = out.where(F.col("word").startswith(prefix))
+    return out.orderBy(F.col("tier").desc(), F.col("count").desc(), F.col("word"))

@@ -75,3 +75,14 @@ def test_frequency_tiers_powers_of_ten(spark):
     docs = _docs(spark, [(1, " ".join(["a"] * 250 + ["b"] * 9 + ["c-d"] * 10))])
     got = sorted((r["tier"], r["word"]) for r in ops.frequency_tiers(docs).collect())
     assert got == [(1, "a"), (1, "b"), (1, "c"), (10, "a"), (10, "c"), (100, "a")]
+
+
+def test_tier_lookup_reads_one_partition(spark, sf001):
+    stored = plans.frequency_tiers(spark, sf001)
+    hits = ops.tier_lookup(stored, tier=100, prefix="o")
+    rows = hits.collect()
+    assert rows and all(r["tier"] == 100 and r["word"].startswith("o") and r["count"] >= 100 for r in rows)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(tier" in plan and "StringStartsWith(word,o)" in plan
+    by_shape = ops.tier_lookup(stored, length=3, prefix="st").collect()
+    assert by_shape and all(len(r["word"]) == 3 for r in by_shape)
