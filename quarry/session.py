@@ -38,15 +38,14 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session.
+    """The shared checkpoint folder of the session, as configured.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is
-    set, a local-mode session gets a fresh folder; any other session must configure one.
+    Reads ``spark.checkpoint.dir``; stream checkpoints and stored tables live below this
+    folder so that a later application finds them. (Spark's own RDD checkpoints go to a
+    per-application sub-folder of it.) When it is unset, a local-mode session gets a fresh
+    folder; any other session must configure one.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getConf().get(CHECKPOINT_DIR_CONF, None)
     if not configured:
         if not _is_local(spark):
@@ -59,8 +58,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             # Some sessions reject core settings at runtime; the context setting below suffices.
             pass
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured
 
 
 def output_dir(spark: SparkSession) -> str:
