@@ -140,3 +140,13 @@ def test_receipts_total_restart_ignores_late_copy(spark, scratch):
     spark.createDataFrame([doc("a", 5), doc("c", 1)], "line string").write.parquet(f"{table}/2")
     second = jobs.receipts_running_total(spark, scratch, **places).first()
     assert (second["documents"], second["total"]) == (3, 13)
+
+
+@pytest.mark.parametrize("name,ordered", [("windowed_word_count", False), ("running_word_count", True),
+                                          ("request_rate_flags_stream", False), ("play_sessions_stream", False),
+                                          ("receipts_running_total", False)])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streams_match_reference_sql(spark, data_root, scratch, folder, name, ordered):
+    from tests.oracle import assert_same
+    base = f"{data_root}/{folder}"
+    assert_same(getattr(jobs, name)(spark, base, **_places(scratch, name)), base, name, ordered=ordered)
