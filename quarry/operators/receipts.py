@@ -132,9 +132,10 @@ def cell_prefix_scan(cells: DataFrame, prefix: str, family: str = "receipt") ->
     return rows.orderBy("row_key")
 
 
-def busiest_taxpayer(docs: DataFrame) -> DataFrame:
-    """One row: the taxpayer with the most cells (ties by the smaller id)."""
-    counts = receipt_cells(docs).select(F.substring_index("row_key", "#", 1).alias("user_inn"))
+def busiest_taxpayer(cells: DataFrame) -> DataFrame:
+    """One row: the taxpayer with the most cells (ties by the smaller id), read from the
+    taxpayer part of the row keys."""
+    counts = cells.select(F.substring_index("row_key", "#", 1).alias("user_inn"))
     return (
         counts.groupBy("user_inn").agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("user_inn").asc())

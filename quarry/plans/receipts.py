@@ -94,7 +94,7 @@ def cell_prefix_scan(spark: SparkSession, base: str, prefix: str | None = None,
     """Cells of row keys under ``prefix`` (default: the busiest taxpayer's id and ``#``)."""
     cells = receipt_cells(spark, base)
     if prefix is None:
-        top = ops.busiest_taxpayer(inputs.receipt_documents(spark, base)).first()
+        top = ops.busiest_taxpayer(cells).first()
         if top is None:
             return ops.cell_prefix_scan(cells.where(F.lit(False)), "", family)
         prefix = top["user_inn"] + "#"
