@@ -119,13 +119,17 @@ def receipt_cells(docs: DataFrame) -> DataFrame:
     )
 
 
-def cell_prefix_scan(cells: DataFrame, prefix: str, family: str = "receipt") -> DataFrame:
-    """Row keys starting with ``prefix`` with their ``family`` cells as a map, in key order.
+def cell_prefix_scan(cells: DataFrame, prefix: str, family: str = "receipt",
+                     qualifiers: list[str] | None = None) -> DataFrame:
+    """Row keys starting with ``prefix`` with their ``family`` cells as a map, in key order;
+    with ``qualifiers``, only those cells, and a row holding none of them is left out.
 
     The prefix is a literal, so the scan of stored cells pushes it down as a string-prefix
     filter.
     """
     hits = cells.where(F.col("row_key").startswith(prefix) & (F.col("family") == family))
+    if qualifiers is not None:
+        hits = hits.where(F.col("qualifier").isin(*qualifiers))
     rows = hits.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cells")
     )

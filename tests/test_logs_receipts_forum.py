@@ -102,3 +102,13 @@ def test_best_day_drops_taxpayer_when_undated_group_wins(spark):
     docs = rsrc.parse_documents(spark.createDataFrame(lines, "line string"))
     rows = [tuple(r) for r in rops.best_day_of_month(docs).collect()]
     assert rows == [("002", 1, 5)]
+
+
+def test_prefix_scan_with_named_qualifiers(spark):
+    cells = spark.createDataFrame([
+        ("001#r1#20240101", "receipt", "a", "5"), ("001#r1#20240101", "receipt", "b", "7"),
+        ("001#r1#20240102", "receipt", "c", None), ("002#r1#20240101", "receipt", "a", "9"),
+        ("001#r2#20240101", "openShift", "d", None),
+    ], "row_key string, family string, qualifier string, value string")
+    rows = [(r["row_key"], r["cells"]) for r in rops.cell_prefix_scan(cells, "001#", qualifiers=["a", "d"]).collect()]
+    assert rows == [("001#r1#20240101", {"a": "5"})]
