@@ -1,4 +1,4 @@
-"""Statistics helpers: normal and Student t quantiles, hashed Poisson(1) weights."""
+"""Statistics helpers: normal and Student t quantiles, seeded Poisson draws per summary row."""
 
 from __future__ import annotations
 
@@ -107,19 +107,3 @@ def poisson_counts(rows: Column, key: Column, reps: int, seed: int) -> Column:
         return pd.Series(out)
 
     return draw(rows.cast("double"), key.cast("double"))
-
-
-def poisson_weight(uniform: Column, max_k: int = 12) -> Column:
-    """Poisson(1) draw by inverting its distribution function at a uniform in [0, 1)."""
-    total = F.lit(0)
-    cumulative = 0.0
-    for k in range(max_k):
-        cumulative += math.exp(-1.0) / math.factorial(k)
-        total = total + F.when(uniform >= F.lit(cumulative), 1).otherwise(0)
-    return total
-
-
-def hashed_uniform(*cols: Column) -> Column:
-    """Deterministic uniform in [0, 1) from a 64-bit hash of the columns."""
-    h = F.xxhash64(*cols)
-    return (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
