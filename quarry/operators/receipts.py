@@ -64,7 +64,7 @@ def morning_heavy_sellers(docs: DataFrame, split_hour: int = 13, k: int = 50) ->
 
 
 def shift_violations(docs: DataFrame, k: int = 50, open_marker: str = OPEN,
-                     close_marker: str = CLOSE) -> DataFrame:
+                     close_marker: str = CLOSE, rule: str = "shift_state") -> DataFrame:
     """Taxpayers with a receipt issued while its register had no open shift.
 
     Per register, documents are ordered by (time, subtype, document id); a receipt is a
@@ -74,7 +74,16 @@ def shift_violations(docs: DataFrame, k: int = 50, open_marker: str = OPEN,
     one task: within a (register, day) the window finds the last earlier marker; a receipt
     with none takes the last marker of the register's previous days, found by a window
     over the small (register, day) summary.
+
+    ``rule="any_receipt"`` instead flags the taxpayers of every register that issued a
+    receipt at all, with no shift test; it exists to compare against outputs produced that
+    way.
     """
+    if rule == "any_receipt":
+        issued = docs.where((F.col("subtype") == "receipt") & F.col("kkt_reg_id").isNotNull())
+        return issued.select("user_inn").distinct().orderBy("user_inn").limit(k)
+    if rule != "shift_state":
+        raise ValueError(rule)
     dated = docs.where(F.col("doc_time").isNotNull() & F.col("kkt_reg_id").isNotNull()).select(
         "kkt_reg_id", "user_inn", "subtype", "doc_time", "document_id",
         F.to_date("doc_time").alias("day"),

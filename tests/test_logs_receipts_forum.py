@@ -93,6 +93,7 @@ def test_shift_state_carries_across_days(spark):
     raw = spark.createDataFrame(lines, "line string")
     docs = rsrc.parse_documents(raw)
     assert [r["user_inn"] for r in rops.shift_violations(docs).collect()] == ["002", "003"]
+    assert [r["user_inn"] for r in rops.shift_violations(docs, rule="any_receipt").collect()] == ["001", "002", "003"]
     assert [r["line"] for r in rsrc.quarantine(raw).collect()] == ["{truncated"]
 
 
