@@ -20,6 +20,7 @@ from quarry import session
 from quarry.functions import agents
 from quarry.functions import text as tx
 from quarry.operators import graph as gops
+from quarry.operators import keyed
 from quarry.sources import articles as art
 from quarry.sources import logs, receipts
 from quarry.streaming.runner import (final_rows, locations, read_batches, run_available, run_to_completion,
@@ -124,6 +125,24 @@ def request_rate_flags_stream(spark: SparkSession, base: str, limit: int = 5, wa
     return final.where(F.col("requests") > limit).withColumn("flagged", F.col("requests") - F.lit(limit))
 
 
+TOPIC_RECORDS = T.StructType([
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+])
+
+
+def topic_word_count_stream(spark: SparkSession, base: str, table: str = "topic_records", width: str = "10 seconds",
+                            watermark: str = "1 day", checkpoint: str | None = None,
+                            sink: str | None = None) -> DataFrame:
+    """Windowed word counts over message-queue records (a topic's columns) read as a stream
+    from the table ``table`` of ``base``; the final rows equal the batch counts."""
+    records = stream_table(spark, base, table, TOPIC_RECORDS).withWatermark("timestamp", watermark)
+    counts = keyed.topic_word_count(records, width)
+    return run_to_completion(spark, counts, f"topic_word_count_stream-{table}", base, "update",
+                             keys=["window_start", "word"], checkpoint=checkpoint, sink=sink)
+
+
 SESSION_OUT = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("first_ts", T.LongType()),
     T.StructField("last_ts", T.LongType()), T.StructField("plays", T.LongType()),

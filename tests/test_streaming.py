@@ -150,3 +150,21 @@ def test_streams_match_reference_sql(spark, data_root, scratch, folder, name, or
     from tests.oracle import assert_same
     base = f"{data_root}/{folder}"
     assert_same(getattr(jobs, name)(spark, base, **_places(scratch, name)), base, name, ordered=ordered)
+
+
+def test_topic_word_count_stream_equals_batch(spark, scratch):
+    import datetime as dt
+
+    from quarry.operators import keyed
+    table = os.path.join(scratch, "topic_records.parquet")
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    t0 = dt.datetime(2024, 1, 1)
+    first = [(None, b"a b a", "t", 0, 0, t0), (b"k", b"b", "t", 1, 0, t0 + dt.timedelta(seconds=12))]
+    second = [(None, b"a", "t", 0, 1, t0 + dt.timedelta(seconds=3))]
+    spark.createDataFrame(first, schema).write.parquet(f"{table}/1")
+    places = _places(scratch, "tw")
+    jobs.topic_word_count_stream(spark, scratch, **places)
+    spark.createDataFrame(second, schema).write.parquet(f"{table}/2")
+    got = _rows(jobs.topic_word_count_stream(spark, scratch, **places))
+    want = _rows(keyed.topic_word_count(spark.createDataFrame(first + second, schema)))
+    assert got == want == [(t0, "a", 3), (t0, "b", 1), (t0 + dt.timedelta(seconds=10), "b", 1)]
