@@ -25,8 +25,10 @@ def test_broadcast_only_within_the_bound(spark):
     big = spark.range(100)
     joined_small = big.join(core.bounded_broadcast(small, max_rows=10), "id")
     joined_big = spark.range(1000).join(core.bounded_broadcast(big, max_rows=10), "id")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
     try:
         plan_small = joined_small._jdf.queryExecution().executedPlan().toString()
         plan_big = joined_big._jdf.queryExecution().executedPlan().toString()
@@ -34,5 +36,8 @@ def test_broadcast_only_within_the_bound(spark):
         assert "BroadcastHashJoin" not in plan_big
         assert joined_big.count() == 100 and joined_small.where(F.col("id") < 10).count() == 10
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
