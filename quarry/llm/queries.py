@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, line_dedup, mixing, quality_rules, simhash
+from quarry.llm import bpe, line_dedup, mixing, neighbours, quality_classifier, quality_rules, simhash, suffix_dedup, toxicity, url_filter
 from quarry.sources.tables import read_table
 
 
@@ -49,3 +49,57 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each document is of good quality; a fifth of the ids is held out."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = quality_classifier.fold(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.fit(docs.where(~held_out).join(labels, "doc_id"))
+    return _scored(quality_classifier.score(docs, model), held_out)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each document is toxic; a quarter of the ids is held out.
+
+    Learns from documents labelled toxic and from the others as unlabelled text; the share of
+    toxic documents among the labelled ones is the class prior.
+    """
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = quality_classifier.fold(F.col("doc_id"), 4) == 2
+    labels = read_table(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    confirmed = labels.where("toxic = 1").select("doc_id", F.lit(1).alias("label"))
+    texts = docs.where(~held_out).join(confirmed, "doc_id", "left").select("text", F.coalesce("label", F.lit(0)).alias("label"))
+    return _scored(toxicity.score(docs, toxicity.fit(texts, prior)), held_out)
+
+
+def _scored(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+# Hosts and paths with a fixed verdict.
+URL_RULES = (
+    url_filter.Rule("com", "/", allow=True),
+    url_filter.Rule("example.com", "/en/", allow=False),
+    url_filter.Rule("www.example.com", "/en/", allow=True),
+    url_filter.Rule("net", "/es/", allow=False),
+    url_filter.Rule("net", "/fr/", allow=False),
+)
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by what is known of urls like it."""
+    return url_filter.judge(read_table(spark, base, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten rows found nearest to every hundredth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_string_removal(spark: SparkSession, base: str) -> DataFrame:
+    """Digest of every document without the bytes of 200-byte strings that occur elsewhere too."""
+    cleaned = suffix_dedup.remove_repeated_strings(read_table(spark, base, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
