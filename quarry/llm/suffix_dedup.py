@@ -1,7 +1,7 @@
 """Removes every byte that lies in a long string found more than once in a corpus.
 
 Equal strings must be brought together before suffixes can be compared. Each string of the given
-length has an anchor: its 32 bytes with the smallest hash. Neighbouring strings mostly share one,
+length has an anchor: its 64 bytes with the smallest hash. Neighbouring strings mostly share one,
 so a text falls into short pieces, one per anchor, and equal strings lie in pieces with equal
 anchors. Pieces whose anchor occurs once hold nothing repeated, and equal pieces are repeated as a
 whole. Only the different pieces of a common anchor are left to compare: they go to one shard,
@@ -22,7 +22,10 @@ from quarry import session
 from quarry.llm import flat
 from quarry.llm.suffix_sort import sorted_suffixes
 
-_ANCHOR = 32
+_ANCHOR = 64
+# A shard takes whole anchors until it has so many bytes. An anchor with more is one shard, whose
+# sorting waits on disk.
+SHARD_BYTES = 1 << 22
 _PIECE = "struct<start:bigint,size:int,anchor:bigint,content:bigint>"
 
 
@@ -80,14 +83,24 @@ def _cut(texts: pa.Array, pieces: pa.Array, length: int) -> pa.Array:
     return pa.array(cut, pa.list_(pa.binary()))
 
 
-def _sort_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Marks the strings that several pieces of a shard hold, as ranges of their starts."""
+def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Sorts the pieces of a partition in shards of whole anchors."""
     rows = [pa.record_batch(b.columns, names=["anchor", "content", "piece"]) for b in batches if len(b)]
     if not rows:
         return
-    table = pa.Table.from_batches(rows).combine_chunks()
-    pieces = table["piece"].combine_chunks()
-    pieces = pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces
+    table = pa.concat_batches(rows)
+    table = table.take(pc.sort_indices(table["anchor"]))
+    anchors, ends = table["anchor"].to_numpy(), np.cumsum(pc.binary_length(table["piece"]).to_numpy().astype(np.int64))
+    borders, first = [*(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), len(anchors)], 0
+    for border in borders:
+        if border == len(anchors) or ends[border - 1] - (ends[first - 1] if first else 0) >= SHARD_BYTES:
+            yield _sort_shard(table.slice(first, border - first), length)
+            first = border
+
+
+def _sort_shard(table: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Marks the strings that several pieces of a shard hold, as ranges of their starts."""
+    pieces = table["piece"]
     sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
     ends = np.cumsum(sizes + 1)
     begins = ends - sizes - 1
@@ -114,8 +127,8 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
         edges = np.concatenate(([0], edges))
     first, last = edges[::2], edges[1::2]
     owner = np.searchsorted(ends, first, "right")
-    yield pa.record_batch([table["anchor"].combine_chunks().take(pa.array(owner)), table["content"].combine_chunks().take(pa.array(owner)),
-                           pa.array(first - begins[owner]), pa.array(last - begins[owner])], names=["anchor", "content", "first", "last"])
+    return pa.record_batch([table["anchor"].take(pa.array(owner)), table["content"].take(pa.array(owner)),
+                            pa.array(first - begins[owner]), pa.array(last - begins[owner])], names=["anchor", "content", "first", "last"])
 
 
 def _remove(texts: pa.Array, ranges: pa.Array, length: int) -> pa.Array:
@@ -150,7 +163,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, text: str = "tex
         raise ValueError(f"length must be at least {2 * _ANCHOR}")
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(id_col, text).alias("row"))
-    pieces = rows.select("row", F.explode(_find_pieces(length)("text")).alias("p")).select("row", "p.*")
+    path = session.fresh_path(spark, "pieces")
+    rows.select("row", F.explode(_find_pieces(length)("text")).alias("p")).select("row", "p.*").write.parquet(path)
+    pieces = spark.read.parquet(path)
     anchors = pieces.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed")).where("times > 1")
     path = session.fresh_path(spark, "shared-pieces")
     pieces.join(anchors.drop("times"), "anchor").write.parquet(path)
@@ -166,7 +181,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, text: str = "tex
               .select("p.pieces.anchor", "p.pieces.content", "p.bytes").repartition("anchor"))
     ranges = "anchor bigint, content bigint, first bigint, last bigint"
     path = session.fresh_path(spark, "repeated-ranges")
-    shards.mapInArrow(lambda batches: _sort_shard(batches, length), ranges).write.parquet(path)
+    shards.mapInArrow(lambda batches: _sort_shards(batches, length), ranges).write.parquet(path)
     compared = spark.read.schema(ranges).parquet(path)
 
     start, end = F.col("start"), F.col("start") + F.col("size")

@@ -65,7 +65,7 @@ def _rising(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one; the last counts as such."""
     step = np.sign(np.diff(text.astype(np.int16)))
     changes = np.append(np.flatnonzero(step), len(step))
-    following = changes[np.searchsorted(changes, np.arange(len(step)))]
+    following = changes[np.cumsum(step != 0) - (step != 0)]
     return np.append(np.append(step, 1)[following] > 0, True)
 
 
@@ -108,12 +108,12 @@ def _induce(text: np.ndarray, rising: np.ndarray, minima: np.ndarray) -> Iterato
 def _ranked(names: np.ndarray, depth: int) -> np.ndarray:
     """Order of the suffixes of ``names`` by their first ``depth`` names at least, by repeatedly
     naming pairs of neighbouring stretches."""
-    order, length = np.argsort(names, kind="stable"), 1
+    order, length = np.argsort(names), 1
     while length < depth and names.max() < len(names) - 1:
         following = np.zeros(len(names), np.int64)
         following[:-length] = names[length:] + 1
         pairs = names * (names.max() + 2) + following
-        order = np.argsort(pairs, kind="stable")
+        order = np.argsort(pairs)
         names = np.empty_like(names)
         names[order] = np.cumsum(np.concatenate(([0], np.diff(pairs[order]) != 0)))
         length *= 2
@@ -136,7 +136,7 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> Iterator[np.ndarray]:
         by_stretch = [group[is_minimum[group]] for group in _induce(text, rising, minima)]
         by_stretch = np.concatenate([minima[-1:], *by_stretch[::-1]])
         by_stretch = by_stretch[np.concatenate(([True], by_stretch[1:] != minima[-1]))]
-        place = np.searchsorted(minima, by_stretch)
+        place = (np.cumsum(is_minimum) - 1)[by_stretch]
         ends = np.append(minima[1:] + 1, len(text))
         hashes = flat.SpanHashes((text - (text > 0)).astype(np.uint8))(minima, ends)[place] + (ends - minima)[place].astype(np.uint64)
         names = np.empty(len(minima), np.int64)

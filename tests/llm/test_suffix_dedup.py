@@ -22,7 +22,7 @@ def direct(texts, length):
     return out
 
 
-@pytest.mark.parametrize("length", [64, 200])
+@pytest.mark.parametrize("length", [128, 200])
 def test_matches_a_direct_search(spark, length):
     rng, data = random.Random(length), rows.documents(8, 30)
     passage = rows.text(rng, 90)
