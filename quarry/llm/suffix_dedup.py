@@ -25,7 +25,7 @@ from quarry.llm.suffix_sort import sorted_suffixes
 _ANCHOR = 64
 # A shard takes whole anchors until it has so many bytes. An anchor with more is one shard, whose
 # sorting waits on disk.
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 21
 _PIECE = "struct<start:bigint,size:int,anchor:bigint,content:bigint>"
 
 
