@@ -22,11 +22,15 @@ def _non_empty(tokens: Column) -> Column:
     return F.filter(tokens, lambda t: t != F.lit(""))
 
 
+def _lowered(tokens: Column, lower: bool) -> Column:
+    """Lower-cases tokens one by one: a lower-case form may hold characters that split a text."""
+    return F.transform(tokens, F.lower) if lower else tokens
+
+
 def boundary_tokens(text: Column, lower: bool = True) -> Column:
     """Split at ``non-word* whitespace+ non-word*``; punctuation inside a token and at the
     two ends of the text stays; empty tokens are dropped."""
-    source = F.lower(text) if lower else text
-    return _non_empty(F.split(source, BOUNDARY_SPLIT))
+    return _non_empty(_lowered(F.split(text, BOUNDARY_SPLIT), lower))
 
 
 def trimmed_boundary_tokens(text: Column, lower: bool = True) -> Column:
@@ -37,8 +41,7 @@ def trimmed_boundary_tokens(text: Column, lower: bool = True) -> Column:
 
 def word_runs(text: Column, lower: bool = True) -> Column:
     """Maximal runs of word characters, in order."""
-    source = F.lower(text) if lower else text
-    return F.regexp_extract_all(source, F.lit(f"({WORD}+)"), 1)
+    return _lowered(F.regexp_extract_all(text, F.lit(f"({WORD}+)"), 1), lower)
 
 
 def ascii_letter_runs(text: Column) -> Column:

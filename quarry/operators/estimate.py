@@ -79,39 +79,43 @@ def mean_ci(df: DataFrame, col: str, alpha: float = 0.05) -> DataFrame:
 def order_statistics(values: DataFrame, col: str, ranks: Sequence[int]) -> dict[int, float]:
     """Exact values at 0-based ``ranks`` of the non-null ``col``, ascending.
 
-    Distributed selection: while the slice holding a rank is larger than ``SLICE_ROWS``,
-    an approximate percentile pair brackets the rank and two counts (below, inside) move
-    it into the bracket; each pass shrinks the slice by about ``ACCURACY / 4``. The final
-    slice gives the row by a bounded top-k. No task ever holds more than the slice.
+    Distributed selection for all ranks at once. Each pass picks two values of the data near
+    every rank and counts the rows below, at, between and above them. A rank that falls on one of
+    the two is found, however many rows share that value; any other goes on with the rows strictly
+    between or beyond them. Slices of up to ``SLICE_ROWS`` rows are finished by a bounded top-k.
     """
-    v = F.col(col)
-    data = values.select(v.alias("v")).where(F.col("v").isNotNull())
-    out: dict[int, float] = {}
+    v, eps = F.col("v"), 2.0 / ACCURACY
+    data = values.select(F.col(col).alias("v")).where(v.isNotNull())
     total = data.count()
-    for rank in sorted(set(ranks)):
-        if not 0 <= rank < total:
-            continue
-        cond, k, size, eps = F.lit(True), rank, total, 2.0 / ACCURACY
-        while size > SLICE_ROWS:
-            frac = k / (size - 1)
-            qs = data.where(cond).agg(
-                F.percentile_approx("v", [max(0.0, frac - eps), min(1.0, frac + eps)], ACCURACY).alias("q")
-            ).first()["q"]
-            a, b = qs[0], qs[1]
-            counts = data.where(cond).agg(
-                F.count_if(F.col("v") < a).alias("below"),
-                F.count_if((F.col("v") >= a) & (F.col("v") <= b)).alias("inside"),
-            ).first()
-            if counts["below"] <= k < counts["below"] + counts["inside"] and counts["inside"] < size:
-                cond = cond & (F.col("v") >= a) & (F.col("v") <= b)
-                k -= counts["below"]
-                size = counts["inside"]
-            elif eps >= 1.0:
-                break
+    out: dict[int, float] = {}
+    # Per rank: the open interval that holds it, its place there and the rows in it.
+    open_ = {rank: (None, None, rank, total) for rank in set(ranks) if 0 <= rank < total}
+
+    def inside(lo, hi):
+        return (F.lit(True) if lo is None else v > lo) & (F.lit(True) if hi is None else v < hi)
+
+    while large := {r: x for r, x in open_.items() if x[3] > SLICE_ROWS}:
+        near = data.agg(*[
+            F.percentile_approx(F.when(inside(lo, hi), v), [max(0.0, k / size - eps), min(1.0, k / size + eps)], ACCURACY)
+            for lo, hi, k, size in large.values()]).first()
+        counts = data.agg(*[F.struct(*[F.count_if(inside(lo, hi) & where) for where in (v < a, v == a, (v > a) & (v < b), (v == b) & (v > a))])
+                            for (lo, hi, _, _), (a, b) in zip(large.values(), near)]).first()
+        for (rank, (lo, hi, k, size)), (a, b), (below, at_a, between, at_b) in zip(large.items(), near, counts):
+            if k < below:
+                open_[rank] = lo, a, k, below
+            elif k < below + at_a:
+                out[rank] = a
+            elif k < below + at_a + between:
+                open_[rank] = a, b, k - below - at_a, between
+            elif k < below + at_a + between + at_b:
+                out[rank] = b
             else:
-                eps *= 4
-        row = data.where(cond).orderBy("v").offset(k).limit(1).first()
-        out[rank] = row["v"]
+                passed = below + at_a + between + at_b
+                open_[rank] = b, hi, k - passed, size - passed
+            if rank in out:
+                del open_[rank]
+    for rank, (lo, hi, k, _) in open_.items():
+        out[rank] = data.where(inside(lo, hi)).orderBy("v").offset(k).limit(1).first()["v"]
     return out
 
 

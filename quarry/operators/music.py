@@ -189,6 +189,14 @@ def expiring_play_counts(plays: DataFrame, ttls: Sequence[int] = (10, 60, 300),
     local = with_ttl.groupBy("user_id", "ttl", bucket, F.session_window(F.timestamp_seconds("ts"), gap)).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("plays")
     )
+    return chain_sessions(local).select(
+        "user_id", F.col("ttl").cast("int").alias("ttl"), "first_ts", "last_ts", F.col("plays").cast("bigint").alias("plays")
+    )
+
+
+def chain_sessions(local: DataFrame) -> DataFrame:
+    """Joins sessions ``(user_id, ttl, bucket, first_ts, last_ts, plays)`` formed per time bucket
+    where they are at most ``ttl`` seconds apart across a bucket's border."""
     in_bucket = Window.partitionBy("user_id", "ttl", "bucket")
     marked = local.withColumn("__edge", (F.col("first_ts") == F.min("first_ts").over(in_bucket))
                               | (F.col("first_ts") == F.max("first_ts").over(in_bucket)))
@@ -203,9 +211,7 @@ def expiring_play_counts(plays: DataFrame, ttls: Sequence[int] = (10, 60, 300),
     merged = chained.groupBy("user_id", "ttl", "__chain").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("plays").alias("plays")
     ).select(*cols)
-    return interior.unionByName(merged).select(
-        "user_id", F.col("ttl").cast("int").alias("ttl"), "first_ts", "last_ts", F.col("plays").cast("bigint").alias("plays")
-    )
+    return interior.unionByName(merged)
 
 
 def recent_plays(plays: DataFrame, n: int = 100, start: int = 0, stop: int | None = None) -> DataFrame:

@@ -30,7 +30,8 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def _doc():
-    return F.from_json(F.col("line"), DOCUMENT_SCHEMA, _OPTIONS)
+    # As the first of two elements of an array, so that anything after the object shows.
+    return F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(",{}]")), T.ArrayType(DOCUMENT_SCHEMA), _OPTIONS)
 
 
 def _is_object(line):
@@ -40,9 +41,9 @@ def _is_object(line):
 def with_document(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``doc`` (the parsed struct) and ``ok`` (the line is one JSON object)."""
     src = lines.select(F.col(line_col).alias("line"))
-    parsed = src.withColumn("doc", _doc())
-    ok = F.col("doc").isNotNull() & F.col("doc._corrupt").isNull() & _is_object(F.col("line"))
-    return parsed.withColumn("ok", ok)
+    parsed = src.withColumn("docs", _doc()).select("line", F.get("docs", F.lit(0)).alias("doc"), (F.size("docs") == 2).alias("single"))
+    ok = F.coalesce("single", F.lit(False)) & F.col("doc").isNotNull() & F.col("doc._corrupt").isNull() & _is_object(F.col("line"))
+    return parsed.select("line", "doc", ok.alias("ok"))
 
 
 def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:

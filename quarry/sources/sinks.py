@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.sources import versions
 
 
+# Spark's text writer trims values unless told otherwise.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> str:
     """Create-table-as-select into ``path`` in ``fmt`` (parquet, orc, text-delimited csv).
     An existing ``path`` is an error unless another ``mode`` is asked for."""
     writer = df.write.mode(mode)
     if fmt in ("text", "csv", "tsv"):
-        writer.option("sep", "\t").option("header", "false").option("nullValue", "\\N").csv(path)
+        writer.options(**_KEEP_SPACES).option("sep", "\t").option("header", "false").option("nullValue", "\\N").csv(path)
     else:
         writer.format(fmt).save(path)
     return path
@@ -25,7 +29,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", files: int | None
                     header: bool = False) -> str:
     """Tab- (or ``sep``-) separated folder; ``files`` bounds the number of part files."""
     out = df.coalesce(files) if files else df
-    out.write.mode("errorifexists").option("sep", sep).option("header", header).csv(path)
+    out.write.mode("errorifexists").options(**_KEEP_SPACES).option("sep", sep).option("header", header).csv(path)
     return path
 
 
@@ -42,7 +46,8 @@ def write_partitioned(df: DataFrame, root: str, cols: Sequence[str]) -> str:
         term = df[c].isNotNull()
         cond = term if cond is None else cond & term
     path = versions.new_version(root)
-    df.where(cond).write.mode("errorifexists").partitionBy(*cols).parquet(path)
+    # Rows of one partition value meet first, so that not every task writes a file for each.
+    df.where(cond).hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols).parquet(path)
     return path
 
 

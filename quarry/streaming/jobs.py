@@ -4,6 +4,9 @@ Each job applies the same column logic as its batch counterpart to ``readStream`
 keeps its state (aggregates, de-duplication keys, per-user sessions) in the checkpoint and
 ends once the available files are consumed. A rerun resumes from the checkpoint and adds
 nothing for files already processed.
+
+Rows count however late they arrive. Jobs that take a ``watermark`` can bound their state by
+dropping rows that lag further behind; it is off unless given.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from quarry import session
 from quarry.functions import agents
 from quarry.functions import text as tx
 from quarry.operators import graph as gops
-from quarry.operators import keyed
+from quarry.operators import keyed, music
 from quarry.sources import articles as art
 from quarry.sources import logs, receipts
 from quarry.streaming.runner import (final_rows, locations, read_batches, run_available, run_to_completion,
@@ -33,20 +36,20 @@ FRIEND_LISTS = T.StructType([T.StructField("user", T.LongType()),
                              T.StructField("friends", T.ArrayType(T.LongType()))])
 
 
-def receipts_running_total(spark: SparkSession, base: str, watermark: str = "30 days",
-                           checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
+def _timed(rows: DataFrame, column: str, watermark: str | None) -> DataFrame:
+    return rows.withWatermark(column, watermark) if watermark else rows
+
+
+def receipts_running_total(spark: SparkSession, base: str, checkpoint: str | None = None,
+                           sink: str | None = None) -> DataFrame:
     """Distinct receipt documents and their summed amount over fiscal lines read as a stream.
 
-    Copies are dropped by ``oid`` in streaming state, bounded by a watermark on the receive
-    time (the arrival order of the lines); copies arriving further apart than the watermark
-    delay would count twice. The running figures are a global aggregate in complete mode.
+    Copies are dropped by ``oid``, however far apart they arrive, so the state holds one id per
+    document. The running figures are a global aggregate in complete mode.
     """
     lines = stream_table(spark, base, "receipts_json", LINES)
     docs = receipts.documents_with_line(lines).where(F.col("subtype") == "receipt")
-    # De-duplicates on the id alone; the state for an id is dropped once the watermark has
-    # passed its receive time plus the delay, so the state stays bounded.
-    unique = docs.withWatermark("receive_time", watermark).dropDuplicatesWithinWatermark(["oid"])
-    totals = unique.agg(F.count(F.lit(1)).alias("documents"), F.sum("total_sum").alias("total"))
+    totals = docs.dropDuplicates(["oid"]).agg(F.count(F.lit(1)).alias("documents"), F.sum("total_sum").alias("total"))
     return run_to_completion(spark, totals, "receipts_running_total", base, "complete",
                              checkpoint=checkpoint, sink=sink)
 
@@ -59,14 +62,14 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
     return logs.parse_access_log(stream_table(spark, base, "log_lines", FILE_LINES))
 
 
-def windowed_word_count(spark: SparkSession, base: str, width: str = "10 seconds", watermark: str = "1 day",
+def windowed_word_count(spark: SparkSession, base: str, width: str = "10 seconds", watermark: str | None = None,
                         checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
     """Space-separated message words per tumbling event-time window of the server log.
 
     Update mode: each batch emits the windows it changed; the final rows are the latest
-    per (window, word). The watermark lets state for old windows be dropped.
+    per (window, word).
     """
-    log = _server_log(spark, base).withWatermark("ts", watermark)
+    log = _timed(_server_log(spark, base), "ts", watermark)
     words = log.select("ts", F.explode(tx.space_tokens(F.col("message"))).alias("word"))
     counts = words.groupBy(F.window("ts", width).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
     result = counts.select(F.col("w.start").alias("window_start"), "word", "count")
@@ -112,11 +115,11 @@ def family_reach(spark: SparkSession, base: str, rsd: float = 0.01,
     return final.orderBy("kind", F.col("clients").desc(), "family")
 
 
-def request_rate_flags_stream(spark: SparkSession, base: str, limit: int = 5, watermark: str = "1 hour",
+def request_rate_flags_stream(spark: SparkSession, base: str, limit: int = 5, watermark: str | None = None,
                               checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
     """Per-address, per-second request counts kept in streaming state; the final rows are the
     address-seconds above ``limit`` with the calls a limiter rejects."""
-    requests = _requests(spark, base).withWatermark("ts", watermark)
+    requests = _timed(_requests(spark, base), "ts", watermark)
     per_second = requests.groupBy("ip", F.window("ts", "1 second").alias("w")).agg(
         F.count(F.lit(1)).alias("requests")
     ).select("ip", F.col("w.start").alias("second"), "requests")
@@ -133,21 +136,17 @@ TOPIC_RECORDS = T.StructType([
 
 
 def topic_word_count_stream(spark: SparkSession, base: str, table: str = "topic_records", width: str = "10 seconds",
-                            watermark: str = "1 day", checkpoint: str | None = None,
+                            watermark: str | None = None, checkpoint: str | None = None,
                             sink: str | None = None) -> DataFrame:
     """Windowed word counts over message-queue records (a topic's columns) read as a stream
     from the table ``table`` of ``base``; the final rows equal the batch counts."""
-    records = stream_table(spark, base, table, TOPIC_RECORDS).withWatermark("timestamp", watermark)
+    records = _timed(stream_table(spark, base, table, TOPIC_RECORDS), "timestamp", watermark)
     counts = keyed.topic_word_count(records, width)
     return run_to_completion(spark, counts, f"topic_word_count_stream-{table}", base, "update",
                              keys=["window_start", "word"], checkpoint=checkpoint, sink=sink)
 
 
-SESSION_OUT = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("first_ts", T.LongType()),
-    T.StructField("last_ts", T.LongType()), T.StructField("plays", T.LongType()),
-    T.StructField("closed", T.BooleanType()),
-])
+SESSION_OUT = T.StructType([T.StructField(c, T.LongType()) for c in ("user_id", "bucket", "first_ts", "last_ts", "plays")])
 SESSION_STATE = T.StructType([
     T.StructField("first", T.ArrayType(T.LongType())), T.StructField("last", T.ArrayType(T.LongType())),
     T.StructField("n", T.ArrayType(T.LongType())),
@@ -168,43 +167,28 @@ def _merge_sessions(items: list[tuple[int, int, int]], ttl: int) -> list[list[in
 
 def _session_updater(ttl: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = int(key[0])
-        items: list[tuple[int, int, int]] = []
-        if state.exists:
-            first, last, n = state.get
-            items += list(zip(first, last, n))
-        if not state.hasTimedOut:
-            for pdf in batches:
-                items += [(int(t), int(t), 1) for t in pdf["ts"]]
+        items = list(zip(*state.get)) if state.exists else []
+        for pdf in batches:
+            items += [(int(t), int(t), 1) for t in pdf["ts"]]
         sessions = _merge_sessions(items, ttl)
-        watermark = state.getCurrentWatermarkMs() // 1000 if state.getCurrentWatermarkMs() > 0 else None
-        closed = [s for s in sessions if watermark is not None and s[1] + ttl < watermark]
-        still_open = [s for s in sessions if not (watermark is not None and s[1] + ttl < watermark)]
-        if still_open:
-            state.update(([s[0] for s in still_open], [s[1] for s in still_open], [s[2] for s in still_open]))
-            state.setTimeoutTimestamp((max(s[1] for s in still_open) + ttl + 1) * 1000)
-        else:
-            state.remove()
-        rows = [(user, s[0], s[1], s[2], True) for s in closed] + [(user, s[0], s[1], s[2], False) for s in still_open]
-        yield pd.DataFrame(rows, columns=[f.name for f in SESSION_OUT.fields])
+        state.update(tuple(list(x) for x in zip(*sessions)))
+        yield pd.DataFrame([(*key, *s) for s in sessions], columns=[f.name for f in SESSION_OUT.fields])
 
     return update
 
 
-def play_sessions_stream(spark: SparkSession, base: str, ttl: int = 300, watermark: str = "1 day",
+def play_sessions_stream(spark: SparkSession, base: str, ttl: int = 300, bucket_seconds: int = 86_400,
                          checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
     """Idle-expiring play counters per user over plays read as a stream.
 
-    Per user, the open sessions live in streaming state; plays arriving out of order merge
-    into them. A session whose end plus ``ttl`` falls behind the watermark can no longer
-    change: it is emitted once as closed and leaves the state. Every emission for a user
-    also carries its open sessions, so the final result is all closed sessions plus each
-    user's open sessions from their latest emission.
+    Streaming state holds the sessions of one user and day, so a busy user is many small groups;
+    plays arriving out of order merge into them, however late. Each batch writes the sessions of
+    the days it changed. The newest ones per user and day are joined across midnight at the end.
     """
     plays = stream_table(spark, base, "plays", PLAYS).where(F.col("ts").isNotNull())
-    timed = plays.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", watermark)
-    sessions = timed.groupBy("user_id").applyInPandasWithState(
-        _session_updater(ttl), SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    by_day = plays.withColumn("bucket", F.floor(F.col("ts") / bucket_seconds))
+    sessions = by_day.groupBy("user_id", "bucket").applyInPandasWithState(
+        _session_updater(ttl), SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.NoTimeout
     )
     default_checkpoint, default_sink = locations(spark, "play_sessions_stream", base)
     sink = sink or default_sink
@@ -212,9 +196,9 @@ def play_sessions_stream(spark: SparkSession, base: str, ttl: int = 300, waterma
     rows = read_batches(spark, sink, SESSION_OUT)
     if rows is None:
         return spark.createDataFrame([], "user_id long, first_ts long, last_ts long, plays long")
-    latest = F.max("__batch").over(Window.partitionBy("user_id"))
-    current = rows.withColumn("__latest", latest).where(F.col("closed") | (F.col("__batch") == F.col("__latest")))
-    return current.select("user_id", "first_ts", "last_ts", "plays").distinct()
+    latest = F.max("__batch").over(Window.partitionBy("user_id", "bucket"))
+    current = rows.withColumn("__latest", latest).where(F.col("__batch") == F.col("__latest"))
+    return music.chain_sessions(current.withColumn("ttl", F.lit(ttl))).select("user_id", "first_ts", "last_ts", "plays")
 
 
 def running_top_mutual_friends(spark: SparkSession, base: str, k: int = 50, max_files: int = 1,

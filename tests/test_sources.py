@@ -94,3 +94,27 @@ def test_tokeniser_modes(spark):
 def test_typed_rows_from_text(spark):
     df = tables.from_rows(spark, [("1", "2.5", "x"), ("oops", None, "y")], "id int, v double, s string")
     assert [tuple(r) for r in df.collect()] == [(1, 2.5, "x"), (None, None, "y")]
+
+
+def test_line_with_more_than_one_object_is_quarantined(spark):
+    from quarry.sources import receipts
+    # Made-up fiscal documents for the test.
+    good = '{"_id":{"$oid":"a"},"subtype":"receipt","content":{"totalSum":"5"}}'
+    bad = [good + " trailing", good + good, good + "," + good, good[:-1], "[]", "", "null", good + "]", good + "]}"]
+    lines = spark.createDataFrame([(x,) for x in [good, " " + good + " ", *bad]], "line string")
+    assert sorted(r["line"] for r in receipts.quarantine(lines).collect()) == sorted(bad)
+    assert [(r["oid"], r["total_sum"]) for r in receipts.parse_documents(lines).collect()] == [("a", 5)]
+
+
+def test_text_copy_keeps_spaces(spark, scratch):
+    from quarry.sources.sinks import write_table
+    path = write_table(spark.createDataFrame([(" 007 ",)], "id string"), f"{scratch}/text", "text")
+    assert spark.read.schema("id string").option("sep", "\t").csv(path).first()["id"] == " 007 "
+
+
+def test_one_file_per_partition_value(spark, scratch):
+    import glob
+
+    from quarry.sources.sinks import write_partitioned
+    path = write_partitioned(spark.range(1000).selectExpr("id", "id % 5 as month").repartition(8), f"{scratch}/runs", ["month"])
+    assert len(glob.glob(f"{path}/month=*/*.parquet")) == 5

@@ -82,6 +82,13 @@ def test_exact_order_statistics_by_refinement(spark, monkeypatch):
     assert got == {0: 0.0, 1234: 123.4, 2500: 250.0, 4999: 499.9}
 
 
+def test_order_statistics_of_few_distinct_values(spark, monkeypatch):
+    monkeypatch.setattr(est, "SLICE_ROWS", 100)
+    values = spark.range(9000).selectExpr("cast(id % 3 as double) as v")
+    got = est.order_statistics(values, "v", [0, 2999, 3000, 5999, 6000, 8999])
+    assert got == {0: 0.0, 2999: 0.0, 3000: 1.0, 5999: 1.0, 6000: 2.0, 8999: 2.0}
+
+
 def test_histogram_single_value(spark):
     rows = est.histogram(spark.createDataFrame([(5.0,), (5.0,)], "d double"), "d").collect()
     assert [tuple(r) for r in rows] == [(1, 5.0, 5.0, 2, None)]

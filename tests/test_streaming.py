@@ -168,3 +168,22 @@ def test_topic_word_count_stream_equals_batch(spark, scratch):
     got = _rows(jobs.topic_word_count_stream(spark, scratch, **places))
     want = _rows(keyed.topic_word_count(spark.createDataFrame(first + second, schema)))
     assert got == want == [(t0, "a", 3), (t0, "b", 1), (t0 + dt.timedelta(seconds=10), "b", 1)]
+
+
+@pytest.mark.parametrize("table, job", [
+    ("log_lines", "windowed_word_count"), ("log_lines", "request_rate_flags_stream"),
+    ("plays", "play_sessions_stream"), ("receipts_json", "receipts_running_total")])
+def test_late_deliveries_count(spark, odd, scratch, table, job):
+    rows = spark.read.parquet(f"{odd}/{table}.parquet").withColumn("place", F.monotonically_increasing_id())
+    half = rows.count() // 2
+    if job == "request_rate_flags_stream":
+        # Made-up repeats of each request, so that some seconds are over the limit.
+        rows = rows.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(7)))).drop("again")
+    parts = [rows.where(F.col("place") >= half).drop("place"), rows.where(F.col("place") < half).drop("place")]
+    places = _places(scratch, job)
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{scratch}/late/{table}.parquet/{i}")
+        got = _rows(getattr(jobs, job)(spark, f"{scratch}/late", **places))
+    parts[0].unionByName(parts[1]).write.parquet(f"{scratch}/whole/{table}.parquet/0")
+    want = _rows(getattr(jobs, job)(spark, f"{scratch}/whole", **_places(scratch, f"{job}-whole")))
+    assert got == want and got

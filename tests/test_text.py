@@ -86,3 +86,12 @@ def test_tier_lookup_reads_one_partition(spark, sf001):
     assert "PartitionFilters: [isnotnull(tier" in plan and "StringStartsWith(word,o)" in plan
     by_shape = ops.tier_lookup(stored, length=3, prefix="st").collect()
     assert by_shape and all(len(r["word"]) == 3 for r in by_shape)
+
+
+def test_letters_whose_lower_case_has_a_mark_stay_in_their_word(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.functions import text as tx
+    row = spark.createDataFrame([("Aİ İstanbul b",)], "t string").select(
+        tx.word_runs(F.col("t")).alias("runs"), tx.boundary_tokens(F.col("t")).alias("parts")).first()
+    assert row["runs"] == row["parts"] == ["ai\u0307", "i\u0307stanbul", "b"]
