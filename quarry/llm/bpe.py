@@ -174,7 +174,9 @@ def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", out: str =
             ends += (text_ends + done).tolist()
             done += len(ids)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts or [np.zeros(0, np.int32)])))
-    return docs.withColumn(out, F.arrow_udf(of_texts, "array<int>")(F.col(text)))
+    # Spark repeats a deterministic function for every later use of its column; this one is dear.
+    once = F.arrow_udf(of_texts, "array<int>").asNondeterministic()
+    return docs.withColumn(out, once(F.col(text)))
 
 
 def decode(encoded: DataFrame, vocabulary_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
