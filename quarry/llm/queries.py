@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import bpe, line_dedup, mixing, neighbours, quality_classifier, quality_rules, simhash, suffix_dedup, toxicity, url_filter
+from quarry.operators.core import bounded_broadcast
 from quarry.sources.tables import read_table
 
 
@@ -56,7 +57,7 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     held_out = quality_classifier.fold(F.col("doc_id"), 5) == 0
     labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality_classifier.fit(docs.where(~held_out).join(labels, "doc_id"))
+    model = quality_classifier.fit(docs.where(~held_out).join(bounded_broadcast(labels), "doc_id"))
     return _scored(quality_classifier.score(docs, model), held_out)
 
 
@@ -71,7 +72,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = labels.where("toxic = 1").select("doc_id", F.lit(1).alias("label"))
-    texts = docs.where(~held_out).join(confirmed, "doc_id", "left").select("text", F.coalesce("label", F.lit(0)).alias("label"))
+    texts = docs.where(~held_out).join(bounded_broadcast(confirmed), "doc_id", "left").select("text", F.coalesce("label", F.lit(0)).alias("label"))
     return _scored(toxicity.score(docs, toxicity.fit(texts, prior)), held_out)
 
 
