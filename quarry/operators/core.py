@@ -63,3 +63,17 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def nth(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The ``n``-th row (1-based) of a total order; no row when there are fewer."""
     return df.orderBy(*order).offset(n - 1).limit(1)
+
+
+def board_ranks(scores: DataFrame, board: str, member: str, score: str) -> DataFrame:
+    """Adds ``rank``: the 0-based place on each board, by score descending, then member.
+
+    A place is the number of members with a higher score plus the place among equals, so no task
+    sorts a whole board: the first part comes from counts per distinct score.
+    """
+    higher = Window.partitionBy(board).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = scores.groupBy(board, score).agg(F.count("*").alias("__n")).select(
+        board, score, F.coalesce(F.sum("__n").over(higher), F.lit(0)).alias("__above"))
+    among = F.row_number().over(Window.partitionBy(board, score).orderBy(member)) - 1
+    return scores.withColumn("__among", among).join(above, [board, score]).select(
+        *scores.columns, (F.col("__above") + F.col("__among")).cast("bigint").alias("rank"))

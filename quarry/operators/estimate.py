@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import stats as st
+from quarry.operators.core import bounded_broadcast
 
 # Largest slice whose order statistic is taken by a direct (per-task bounded) top-k.
 SLICE_ROWS = 200_000
@@ -47,32 +48,35 @@ def sample_n(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
     return below.unionByName(tied).drop("__h")
 
 
-def proportion_ci(df: DataFrame, condition: Column, alpha: float = 0.05) -> DataFrame:
-    """``n, p, se, lo, hi`` of the share of rows meeting ``condition`` (normal approximation)."""
+def proportion_ci(df: DataFrame, condition: Column, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
+    """``n, p, se, lo, hi`` of the share of rows meeting ``condition`` (normal approximation), for
+    each group of ``by`` columns if any."""
     z = st.z_value(alpha)
-    agg = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(condition).alias("k"))
+    agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.count_if(condition).alias("k"))
     p = F.try_divide(F.col("k"), F.col("n"))
-    out = agg.select("n", p.cast("double").alias("p"))
+    out = agg.select(*by, "n", p.cast("double").alias("p"))
     se = F.sqrt(F.col("p") * (1 - F.col("p")) / F.col("n"))
     out = out.withColumn("se", se)
-    return out.select("n", "p", "se", (F.col("p") - z * F.col("se")).alias("lo"), (F.col("p") + z * F.col("se")).alias("hi"))
+    return out.select(*by, "n", "p", "se", (F.col("p") - z * F.col("se")).alias("lo"), (F.col("p") + z * F.col("se")).alias("hi"))
 
 
-def required_sample_size(df: DataFrame, condition: Column, half_width: float = 0.01, alpha: float = 0.05) -> DataFrame:
-    """``p`` and ``ceil(z^2 p (1 - p) / h^2)``."""
+def required_sample_size(df: DataFrame, condition: Column, half_width: float = 0.01, alpha: float = 0.05,
+                         by: Sequence[str] = ()) -> DataFrame:
+    """``p`` and ``ceil(z^2 p (1 - p) / h^2)``, for each group of ``by`` columns if any."""
     z = st.z_value(alpha)
-    ci = proportion_ci(df, condition, alpha)
+    ci = proportion_ci(df, condition, alpha, by)
     n_req = F.ceil(F.lit(z * z) * F.col("p") * (1 - F.col("p")) / F.lit(half_width * half_width))
-    return ci.select("p", n_req.cast("bigint").alias("n_required"))
+    return ci.select(*by, "p", n_req.cast("bigint").alias("n_required"))
 
 
-def mean_ci(df: DataFrame, col: str, alpha: float = 0.05) -> DataFrame:
-    """``n, mean, se, lo, hi`` with a two-sided Student t interval (NULL bounds when n < 2)."""
-    agg = df.agg(F.count(col).alias("n"), F.avg(col).alias("mean"), F.stddev_samp(col).alias("s"))
+def mean_ci(df: DataFrame, col: str, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
+    """``n, mean, se, lo, hi`` with a two-sided Student t interval (NULL bounds when n < 2), for each
+    group of ``by`` columns if any."""
+    agg = df.groupBy(*by).agg(F.count(col).alias("n"), F.avg(col).alias("mean"), F.stddev_samp(col).alias("s"))
     se = F.col("s") / F.sqrt(F.col("n"))
     t = F.when(F.col("n") >= 2, st.t_quantile_col(1 - alpha / 2, F.col("n") - 1))
-    out = agg.select("n", "mean", F.when(F.col("n") >= 2, se).alias("se"), t.alias("t"))
-    return out.select("n", "mean", "se", (F.col("mean") - F.col("t") * F.col("se")).alias("lo"),
+    out = agg.select(*by, "n", "mean", F.when(F.col("n") >= 2, se).alias("se"), t.alias("t"))
+    return out.select(*by, "n", "mean", "se", (F.col("mean") - F.col("t") * F.col("se")).alias("lo"),
                       (F.col("mean") + F.col("t") * F.col("se")).alias("hi"))
 
 
@@ -237,3 +241,37 @@ def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                             ("max", agg["max"])]:
             rows.append((c, stat, None if value is None else float(value)))
     return spark.createDataFrame(rows, "column string, statistic string, value double")
+
+
+def medians_by(values: DataFrame, key: str, col: str, out: str = "median") -> DataFrame:
+    """``(key, out)``: the exact median of each key's non-null values; the mean of the middle two
+    for an even number.
+
+    Approximate quantiles first give two values close around each median. Only the distinct values
+    between them are then put in order, so a key with most of the rows is no large sort.
+    """
+    v, eps = F.col(col), 2.0 / ACCURACY
+    data = values.select(key, v).where(v.isNotNull())
+    near = data.groupBy(key).agg(F.percentile_approx(v, [0.5 - eps, 0.5 + eps], ACCURACY).alias("near"), F.count("*").alias("n"))
+    # All values below the bracket are one row, without a value.
+    counted = data.join(bounded_broadcast(near), key).where(v <= F.col("near")[1]).groupBy(
+        key, "n", F.when(v >= F.col("near")[0], v).alias("v")).agg(F.count("*").alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy(key).orderBy(F.col("v").asc_nulls_first()))
+    placed = counted.withColumn("upto", upto)
+    at = lambda place: F.max(F.when((F.col("upto") > place) & (F.col("upto") - F.col("rows") <= place), F.col("v")))
+    return placed.groupBy(key).agg(((at(F.floor((F.col("n") - 1) / 2)) + at(F.floor(F.col("n") / 2))) / 2).alias(out))
+
+
+def trip_estimates(trips: DataFrame, half_width: float = 0.01, alpha: float = 0.05) -> DataFrame:
+    """Card share with its interval and the sample size it needs, and mean and median duration, per
+    pick-up hour."""
+    minutes = (F.unix_micros("dropoff_time") - F.unix_micros("pickup_time")) / 60_000_000.0
+    timed = trips.select(F.hour("pickup_time").alias("hour"), "payment_type", minutes.alias("duration"))
+    trips_by_hour = timed.groupBy("hour").agg(F.count("*").alias("trips"))
+    share = required_sample_size(timed.where("payment_type is not null"), F.col("payment_type") == 1, half_width, alpha, by=["hour"])
+    bounds = proportion_ci(timed.where("payment_type is not null"), F.col("payment_type") == 1, alpha, by=["hour"])
+    mean = mean_ci(timed, "duration", alpha, by=["hour"])
+    joined = (trips_by_hour.join(bounds.select("hour", F.col("p").alias("card_share"), F.col("lo").alias("card_lo"), F.col("hi").alias("card_hi")), "hour", "left")
+              .join(share.select("hour", F.col("n_required").alias("needed")), "hour", "left")
+              .join(mean.select("hour", F.col("mean").alias("mean_minutes"), F.col("lo").alias("mean_lo"), F.col("hi").alias("mean_hi")), "hour", "left"))
+    return joined.join(medians_by(timed, "hour", "duration", "median_minutes"), "hour", "left")

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
-from quarry.operators.core import bounded_broadcast
+from quarry.operators.core import bounded_broadcast, top_n_per_key
 
 DAY = 86_400
 
@@ -86,3 +86,16 @@ def topic_word_count(records: DataFrame, width: str = "10 seconds") -> DataFrame
     return words.groupBy(F.window("timestamp", width).start.alias("window_start"), "word").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+def earliest_in_range(series: DataFrame, key: str, time: str, after: Column, before: Column, n: int,
+                      version: str | None = None) -> DataFrame:
+    """Per key, the ``n`` earliest points strictly between two times, with their place ``seq``.
+
+    With ``version``, a point written more than once counts as its write with the largest version.
+    """
+    points = series.where((F.col(time) > after) & (F.col(time) < before))
+    if version:
+        rest = [c for c in series.columns if c not in (key, time)]
+        points = points.groupBy(key, time).agg(F.max_by(F.struct(*rest), version).alias("__last")).select(key, time, "__last.*")
+    return top_n_per_key(points, [key], [F.col(time).asc()], n, "seq")

@@ -72,3 +72,34 @@ def request_rate_flags(requests: DataFrame, limit: int = 5) -> DataFrame:
     return per_second.where(F.col("requests") > limit).withColumn(
         "flagged", F.col("requests") - F.lit(limit)
     )
+
+
+def daily_traffic(requests: DataFrame) -> DataFrame:
+    """Requests, distinct visitors (address and agent), errors, bytes, busiest hour and most
+    requested url per day.
+
+    Each request is counted once under its hour, its visitor and its url, so the lines are parsed
+    once and every figure comes from these counts.
+    """
+    fact = lambda kind, key: F.struct(F.lit(kind).alias("kind"), key.alias("key"))
+    facts = requests.select(
+        F.to_date("ts").alias("day"), (F.col("status") >= 400).cast("int").alias("error"), "bytes",
+        F.inline(F.array(fact("hour", F.date_format("ts", "HH")), fact("visitor", F.concat_ws(" ", "ip", "agent")), fact("url", F.col("url")))))
+    counts = facts.groupBy("day", "kind", "key").agg(
+        F.count("*").alias("n"), F.sum("error").alias("errors"), F.sum("bytes").alias("bytes"))
+    of = lambda kind, value: F.when(F.col("kind") == kind, value)
+    top = lambda kind: F.min_by("key", of(kind, F.struct(-F.col("n"), F.col("key"))))
+    return counts.groupBy("day").agg(
+        F.sum(of("hour", F.col("n"))).alias("requests"), F.count(of("visitor", F.lit(1))).alias("visitors"),
+        F.sum(of("hour", F.col("errors"))).alias("errors"), F.coalesce(F.sum(of("hour", F.col("bytes"))), F.lit(0)).alias("bytes"),
+        top("hour").cast("int").alias("busiest_hour"), top("url").alias("top_url"))
+
+
+def problem_digest(server_log: DataFrame) -> DataFrame:
+    """Warnings and errors grouped by message with each run of digits as ``#``: how many, on how
+    many days, first and last."""
+    problems = server_log.where(F.col("level").isin("WARN", "ERROR"))
+    daily = problems.groupBy("level", F.regexp_replace("message", "[0-9]+", "#").alias("problem"), F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("count"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+    return daily.groupBy("level", "problem").agg(
+        F.sum("count").alias("count"), F.count("*").alias("days"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))

@@ -254,3 +254,12 @@ def track_lookup(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every distinct played track id with its catalogue name, artist and kind (NULL if unknown)."""
     ids = plays.select("track_id").distinct()
     return ids.join(catalogue.select(F.col("id").alias("track_id"), "name", "artist", "kind"), "track_id", "left")
+
+
+def play_profile(plays: DataFrame) -> DataFrame:
+    """Per user: the last played track and artist, the time of the last play and all plays. A
+    play without an artist leaves the last artist as it is."""
+    artist_at = F.when(F.col("artist_id").isNotNull(), F.struct("ts", "artist_id"))
+    return plays.groupBy("user_id").agg(
+        F.max_by("track_id", F.struct("ts", "track_id")).alias("last_track"), F.max_by("artist_id", artist_at).alias("last_artist"),
+        F.max("ts").alias("last_ts"), F.count("*").alias("plays"))

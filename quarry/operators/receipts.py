@@ -173,3 +173,29 @@ def register_profile(docs: DataFrame) -> DataFrame:
         "receipts",
         F.col("amount").cast("bigint").alias("amount"),
     )
+
+
+def shift_gaps(docs: DataFrame) -> DataFrame:
+    """Shifts of a register without an opening or a closing document, with all their documents
+    counted. A shift still running lacks its close."""
+    has = lambda subtype: F.coalesce(F.bool_or(F.col("subtype") == subtype), F.lit(False))
+    shifts = docs.where("kkt_reg_id is not null and shift_number is not null").groupBy("kkt_reg_id", "shift_number").agg(
+        has(OPEN).alias("has_open"), has(CLOSE).alias("has_close"), F.count("*").alias("documents"))
+    return shifts.where("not (has_open and has_close)")
+
+
+def weekly_statement(docs: DataFrame) -> DataFrame:
+    """Receipts, amounts and registers per taxpayer and week (from Monday, UTC), and the change of
+    the amount on the calendar week before.
+
+    Counting per register first keeps the distinct count exact and a busy taxpayer's rows few.
+    """
+    sold = docs.where("subtype = 'receipt' and user_inn is not null and doc_time is not null")
+    by_register = sold.groupBy("user_inn", F.trunc("doc_time", "week").alias("week"), "kkt_reg_id").agg(
+        F.count("*").alias("receipts"), F.sum("total_sum").alias("amount"), F.max("total_sum").alias("largest"))
+    weeks = by_register.groupBy("user_inn", "week").agg(
+        F.sum("receipts").alias("receipts"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"),
+        F.max("largest").alias("largest"), F.count("kkt_reg_id").alias("registers"))
+    in_order = Window.partitionBy("user_inn").orderBy("week")
+    before = F.when(F.lag("week").over(in_order) == F.date_sub("week", 7), F.lag("amount").over(in_order)).otherwise(0)
+    return weeks.withColumn("change", F.col("amount") - before)

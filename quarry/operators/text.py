@@ -142,20 +142,23 @@ def anagram_groups(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = session.fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tf_idf(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``tf = Nt/N`` per document after stop-word removal, ``idf = 1 / ln(1 + Dt)``.
 
-    Document frequency is a grouped count joined back on the term, so a term found in
-    most documents is split by the skew join instead of landing in one window partition.
+    Term counts and document frequencies are stored before they are joined on the term: the skew
+    join can split a term found in most documents only between tables read as they are.
     """
     tokens = _explode(articles, tx.trimmed_boundary_tokens(F.col("text")), keep_doc=True)
     kept = remove_words(tokens, tx.stop_set(stop_words))
     per_doc = kept.groupBy("doc_id", F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("nt"))
-    with_n = per_doc.withColumn("n", F.sum("nt").over(Window.partitionBy("doc_id")))
-    # count(nt) keeps this branch's input identical to the other one, so Spark reuses the
-    # (doc, term) exchange instead of tokenising twice.
-    df = per_doc.groupBy("term").agg(F.count("nt").alias("dt"))
-    joined = with_n.join(df, "term")
+    counts = _stored(per_doc.withColumn("n", F.sum("nt").over(Window.partitionBy("doc_id"))), "term-counts")
+    joined = counts.join(_stored(counts.groupBy("term").agg(F.count("*").alias("dt")), "document-frequencies"), "term")
     score = (F.col("nt") / F.col("n")) / F.log(F.lit(1.0) + F.col("dt"))
     return joined.select("doc_id", "term", score.alias("tf_idf"))
 

@@ -9,6 +9,7 @@ from quarry import session
 from quarry.operators import forum as ops
 from quarry.plans import inputs
 from quarry.sources.sinks import read_partitioned, write_partitioned, write_table
+from quarry.sources.tables import read_table, spread
 
 
 def ingest_forum_posts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -45,3 +46,15 @@ def posts_in_month(spark: SparkSession, base: str, month: str = "2016-07") -> Da
     stored = ingest_forum_posts(spark, base)
     year = int(month[:4])
     return stored.where((F.col("year") == year) & (F.col("month") == month))
+
+
+def tag_response_times(spark: SparkSession, base: str) -> DataFrame:
+    return ops.tag_response_times(inputs.posts(spark, base))
+
+
+def tag_expert_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    return ops.tag_experts(inputs.posts(spark, base))
+
+
+def forum_attribute_profile(spark: SparkSession, base: str) -> DataFrame:
+    return ops.attribute_profile(spread(read_table(spark, base, "forum_dump")))

@@ -46,3 +46,11 @@ def daily_unique_clients_approx(spark: SparkSession, base: str, rsd: float = 0.0
 
 def request_rate_flags(spark: SparkSession, base: str, limit: int = 5) -> DataFrame:
     return ops.request_rate_flags(inputs.requests(spark, base), limit)
+
+
+def daily_traffic_report(spark: SparkSession, base: str) -> DataFrame:
+    return ops.daily_traffic(inputs.requests(spark, base))
+
+
+def server_problem_digest(spark: SparkSession, base: str) -> DataFrame:
+    return ops.problem_digest(inputs.server_log(spark, base))

@@ -90,3 +90,7 @@ def track_leaderboard(spark: SparkSession, base: str, lo: int = 5, hi: int = 50)
 
 def track_lookup(spark: SparkSession, base: str) -> DataFrame:
     return ops.track_lookup(_plays(spark, base), _catalogue(spark, base))
+
+
+def play_entity_profile(spark: SparkSession, base: str) -> DataFrame:
+    return ops.play_profile(inputs.table(spark, base, "plays"))

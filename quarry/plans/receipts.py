@@ -108,3 +108,15 @@ def register_profile(spark: SparkSession, base: str) -> DataFrame:
 def quarantined_receipts(spark: SparkSession, base: str) -> DataFrame:
     """Fiscal lines that are not one JSON object (truncated or garbled deliveries), unchanged."""
     return src.quarantine(spread(read_table(spark, base, "receipts_json")))
+
+
+def register_shift_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return ops.shift_gaps(inputs.receipt_documents(spark, base))
+
+
+def taxpayer_weekly_statement(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Weekly figures per taxpayer, stored partitioned by week."""
+    statement = ops.weekly_statement(inputs.receipt_documents(spark, base))
+    path = out or session.fresh_path(spark, "weekly-statement")
+    statement.hint("rebalance", "week").write.mode("errorifexists").partitionBy("week").parquet(path)
+    return spark.read.schema(statement.schema).parquet(path).select(*statement.columns)

@@ -64,3 +64,7 @@ def bootstrap_median_ci(spark: SparkSession, base: str, reps: int = 1000) -> Dat
 
 def trip_summary(spark: SparkSession, base: str) -> DataFrame:
     return ops.column_summary(_trips(spark, base), SUMMARY_COLUMNS)
+
+
+def trip_estimates_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    return ops.trip_estimates(_trips(spark, base))

@@ -93,5 +93,8 @@ def frequency_tiers(spark: SparkSession, base: str, out: str | None = None) -> D
 
 
 def capitalised_counts(spark: SparkSession, base: str, observation: Observation | None = None) -> DataFrame:
-    """Capitalised word counts; the grand total arrives in ``observation`` once the rows are read."""
-    return ops.capitalised_counts(inputs.articles(spark, base), observation or Observation("capitalised"))
+    """Capitalised word counts, stored once; their grand total is logged and is in ``observation``."""
+    seen = observation or Observation("capitalised")
+    path = write_table(ops.capitalised_counts(inputs.articles(spark, base), seen), session.fresh_path(spark, "capitalised"))
+    log.info("capitalised words in all: %s", seen.get["total"])
+    return spark.read.schema("word string, count bigint").parquet(path).orderBy(F.col("count").desc(), F.col("word").asc())
