@@ -68,9 +68,12 @@ def class_counts(docs: DataFrame, pairs: bool, fold_case: bool, least: int) -> n
 
     parts = docs.select("text", "label").mapInArrow(count, "bucket bigint, zeros bigint, ones bigint")
     table = (parts.groupBy("bucket").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-             .where(F.col("zeros") + F.col("ones") >= least).toArrow())
-    counts = np.zeros((2, BUCKETS))
-    counts[:, table["bucket"].to_numpy()] = table["zeros"].to_numpy(), table["ones"].to_numpy()
+             .where(F.col("zeros") + F.col("ones") >= least)
+             .select(F.col("bucket").cast("int"), F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow())
+    counts = np.zeros((2, BUCKETS), np.float32)
+    for batch in table.to_batches():
+        bucket, zeros, ones = (column.to_numpy() for column in batch.columns)
+        counts[0, bucket], counts[1, bucket] = zeros, ones
     return counts
 
 
@@ -98,9 +101,14 @@ def collect_rows(docs: DataFrame, pairs: bool, fold_case: bool, known: np.ndarra
         return np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0)
     lists = table["found"].combine_chunks() if isinstance(table["found"], pa.ChunkedArray) else table["found"]
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-    return lists.flatten().to_numpy().astype(np.int64), np.concatenate(([0], np.cumsum(sizes))), table["label"].to_numpy().astype(float)
+    return lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(sizes))), table["label"].to_numpy().astype(float)
 
 
 def row_sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum of each row's values; 0 for a row without any."""
-    return np.diff(np.concatenate(([0.0], np.cumsum(values)))[ends])
+    sums = np.zeros(len(ends) - 1)
+    for first in range(0, len(sums), 1024):
+        some = ends[first: first + 1025]
+        upto = np.concatenate(([0.0], np.cumsum(values[some[0]: some[-1]], dtype=float)))
+        sums[first: first + 1024] = np.diff(upto[some - some[0]])
+    return sums

@@ -28,8 +28,8 @@ class Model:
     offset: float
 
     def margins(self, found: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        length = np.sqrt(ngrams.row_sums(self.squares[found].astype(float), ends))
-        return ngrams.row_sums(self.weights[found].astype(float), ends) / np.maximum(length, 1e-9) + self.bias
+        length = np.sqrt(ngrams.row_sums(self.squares[found], ends))
+        return ngrams.row_sums(self.weights[found], ends) / np.maximum(length, 1e-9) + self.bias
 
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -30, 30)))
@@ -37,23 +37,27 @@ class Model:
 
 def log_count_ratios(counts: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """How much likelier each n-gram is in class 1 than in class 0, as a logarithm; 0 if unseen."""
-    shares = (counts + smoothing) / (counts + smoothing).sum(axis=1, keepdims=True)
-    return np.where(counts.any(axis=0), np.log(shares[1] / shares[0]), 0.0)
+    zeros, ones = counts.sum(axis=1, dtype=float) + smoothing * counts.shape[1]
+    ratios = np.log((counts[1] + smoothing) / (counts[0] + smoothing)) + np.log(zeros / ones)
+    ratios[(counts[0] == 0) & (counts[1] == 0)] = 0
+    return ratios.astype(np.float32)
 
 
 def dual_coordinate_descent(features: np.ndarray, values: np.ndarray, ends: np.ndarray, signs: np.ndarray, costs: np.ndarray,
                             size: int, rounds: int = 12, seed: int = 0) -> np.ndarray:
-    """Weights of the linear model with the least squared length plus hinge loss. One dual
-    variable per row moves at a time, within 0 and the row's cost; rows have length 1."""
-    weights, dual, rng = np.zeros(size), np.zeros(len(signs)), np.random.default_rng(seed)
-    lengths = np.maximum(ngrams.row_sums(values ** 2, ends), 1e-9)
+    """Weights of the linear model with the least squared length plus hinge loss, the bias last.
+    One dual variable per row moves at a time, within 0 and the row's cost. Rows have length 1, or
+    0 if empty, besides a feature of 1 that all have: the bias."""
+    weights, dual, rng = np.zeros(size + 1), np.zeros(len(signs)), np.random.default_rng(seed)
+    lengths = 1.0 + (np.diff(ends) > 0)
     for _ in range(rounds):
         largest = 0.0
         for i in rng.permutation(len(signs)):
             at, x = features[ends[i]: ends[i + 1]], values[ends[i]: ends[i + 1]]
-            moved = min(max(dual[i] - (signs[i] * (weights[at] @ x) - 1) / lengths[i], 0.0), costs[i]) - dual[i]
+            moved = min(max(dual[i] - (signs[i] * (weights[at] @ x + weights[-1]) - 1) / lengths[i], 0.0), costs[i]) - dual[i]
             if moved:
                 weights[at] += moved * signs[i] * x
+                weights[-1] += moved * signs[i]
                 dual[i] += moved
                 largest = max(largest, abs(moved))
         if largest < 1e-3:
@@ -89,21 +93,16 @@ def fit(labelled: DataFrame, max_rows: int = 10_000, cost: float = 1.0) -> Model
         share = float(labels.mean()) if len(labels) else 0.5
         return Model(np.zeros(ngrams.BUCKETS, np.float32), np.zeros(ngrams.BUCKETS, np.float32), 0.0, 1.0, float(np.clip(np.log((share + 1e-3) / (1 - share + 1e-3)), -7, 7)))
 
-    # The last place is a feature that every text has: the bias.
-    places, features = np.unique(found, return_inverse=True)
     values = ratios[found]
-    values = values / np.repeat(np.maximum(np.sqrt(ngrams.row_sums(values ** 2, ends)), 1e-9), np.diff(ends))
-    features, values = np.insert(features, ends[1:], len(places)), np.insert(values, ends[1:], 1.0)
-    ends_with_bias = ends + np.arange(len(ends))
+    lengths = np.maximum(np.sqrt(ngrams.row_sums(values ** 2, ends)), 1e-9)
+    values /= np.repeat(lengths.astype(np.float32), np.diff(ends))
     fitted = int(0.75 * len(labels))
     shares = np.array([np.mean(labels[:fitted] == 0), np.mean(labels[:fitted] == 1)])
     costs = cost / np.maximum(2 * shares, 1e-3)[labels[:fitted].astype(int)]
-    weights = dual_coordinate_descent(features, values, ends_with_bias[: fitted + 1], 2 * labels[:fitted] - 1, costs, len(places) + 1)
+    weights = dual_coordinate_descent(found, values, ends[: fitted + 1], 2 * labels[:fitted] - 1, costs, ngrams.BUCKETS)
 
-    all_weights = np.zeros(ngrams.BUCKETS, np.float32)
-    all_weights[places] = weights[:-1] * ratios[places]
-    model = Model(all_weights, (ratios ** 2).astype(np.float32), float(weights[-1]), 1.0, 0.0)
-    model.slope, model.offset = fit_sigmoid(model.margins(found, ends)[fitted:], labels[fitted:])
+    model = Model((weights[:-1] * ratios).astype(np.float32), ratios ** 2, float(weights[-1]), 1.0, 0.0)
+    model.slope, model.offset = fit_sigmoid(model.margins(found[ends[fitted]:], ends[fitted:] - ends[fitted]), labels[fitted:])
     return model
 
 

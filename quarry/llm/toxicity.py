@@ -24,7 +24,7 @@ class Model:
     bias: float
 
     def probabilities(self, found: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _sigmoid(ngrams.row_sums(self.weights[found].astype(float), ends) + self.bias)
+        return _sigmoid(ngrams.row_sums(self.weights[found], ends) + self.bias)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
