@@ -5,7 +5,9 @@ length has an anchor: its 64 bytes with the smallest hash. Neighbouring strings
 so a text falls into short pieces, one per anchor, and equal strings lie in pieces with equal
 anchors. Pieces whose anchor occurs once hold nothing repeated, and equal pieces are repeated as a
 whole. Only the different pieces of a common anchor are left to compare: they go to one shard,
-whose suffixes are sorted on disk.
+whose suffixes are sorted. A passage that goes on differently in each text gives its last anchors
+as many different pieces as there are texts. Such an anchor has no shard: its strings are counted
+one by one, by hash, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry import session
@@ -23,9 +25,11 @@ from quarry.llm import flat
 from quarry.llm.suffix_sort import sorted_suffixes
 
 _ANCHOR = 64
-# A shard takes whole anchors until it has so many bytes. An anchor with more is one shard, whose
-# sorting waits on disk.
+# A shard takes whole anchors until it has so many bytes.
 SHARD_BYTES = 1 << 21
+# Sorting takes over 30 bytes of memory per byte of a shard, so an anchor whose pieces have more
+# bytes than this isn't sorted.
+ANCHOR_BYTES = 1 << 22
 _PIECE = "struct<start:bigint,size:int,anchor:bigint,content:bigint>"
 
 
@@ -40,6 +44,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:n], behind[width - 1: width - 1 + n])
 
 
+def _strings(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and start of every string of a block."""
+    # A text of n bytes has n + 1 in the block and n - length + 1 strings.
+    counts = np.maximum(np.diff(offsets) - length, 0)
+    of_text = np.repeat(np.arange(len(counts)), counts)
+    return of_text, np.arange(len(of_text)) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[of_text]
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Text, start in it, number of strings, anchor and content hash of every piece of a block."""
     if len(data) < length:
@@ -51,10 +63,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     bits = np.uint64(int(len(data)).bit_length())
     smallest = _sliding_minimum(anchors >> bits << bits | places.astype(np.uint64), length - _ANCHOR + 1)
     places = (smallest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    # A text of n bytes has n + 1 in the block and n - length + 1 strings.
-    counts = np.maximum(np.diff(offsets) - length, 0)
-    of_text = np.repeat(np.arange(len(counts)), counts)
-    starts = np.arange(len(of_text)) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[of_text]
+    of_text, starts = _strings(offsets, length)
     places = places[starts]
     first = np.flatnonzero(np.concatenate((places[:1] >= 0, places[1:] != places[:-1])))
     sizes = np.diff(np.append(first, len(places)))
@@ -83,19 +92,33 @@ def _cut(texts: pa.Array, pieces: pa.Array, length: int) -> pa.Array:
     return pa.array(cut, pa.list_(pa.binary()))
 
 
+def _string_hashes(pieces: pa.Array, length: int) -> pa.Array:
+    """The hash of every string of each piece, in order."""
+    found, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for data, offsets in flat.blocks(pieces):
+        of_piece, starts = _strings(offsets, length)
+        found.append(flat.SpanHashes(data)(starts, starts + length))
+        counts.append(np.bincount(of_piece, minlength=len(offsets) - 1))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
+
+
 def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Sorts the pieces of a partition in shards of whole anchors."""
-    rows = [pa.record_batch(b.columns, names=["anchor", "content", "piece"]) for b in batches if len(b)]
-    if not rows:
-        return
-    table = pa.concat_batches(rows)
-    table = table.take(pc.sort_indices(table["anchor"]))
-    anchors, ends = table["anchor"].to_numpy(), np.cumsum(pc.binary_length(table["piece"]).to_numpy().astype(np.int64))
-    borders, first = [*(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), len(anchors)], 0
-    for border in borders:
-        if border == len(anchors) or ends[border - 1] - (ends[first - 1] if first else 0) >= SHARD_BYTES:
-            yield _sort_shard(table.slice(first, border - first), length)
-            first = border
+    """Sorts pieces, which come in order of their anchors, in shards of whole anchors. Only the
+    pieces of one shard and one batch are held."""
+    table = None
+    for batch in batches:
+        batch = pa.record_batch(batch.columns, names=["anchor", "content", "piece"])
+        table = pa.concat_batches([table, batch]) if table else batch
+        anchors, ends = table["anchor"].to_numpy(), np.cumsum(pc.binary_length(table["piece"]).to_numpy().astype(np.int64))
+        first = 0
+        # The last anchor may go on in the next batch.
+        for border in (np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist():
+            if ends[border - 1] - (ends[first - 1] if first else 0) >= SHARD_BYTES:
+                yield _sort_shard(table.slice(first, border - first), length)
+                first = border
+        table = table.slice(first)
+    if table:
+        yield _sort_shard(table, length)
 
 
 def _sort_shard(table: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -151,6 +174,18 @@ def _remove(texts: pa.Array, ranges: pa.Array, length: int) -> pa.Array:
     return pa.StructArray.from_arrays(columns, names=["kept", "n_bytes", "n_removed", "n_spans"])
 
 
+def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """Marks the strings that ``pieces(anchor, content, bytes)`` hold more than once, as ranges of
+    their starts."""
+    hashes = F.arrow_udf(lambda some: _string_hashes(some, length), "array<bigint>")
+    strings = pieces.select("anchor", "content", F.posexplode(hashes("bytes")).alias("at", "string"))
+    repeated = strings.join(strings.groupBy("string").count().where("count > 1"), "string", "left_semi")
+    # Neighbouring starts differ from their place in the list by the same number.
+    place = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("at"))
+    return (repeated.select("anchor", "content", "at", (F.col("at") - place).alias("run")).groupBy("anchor", "content", "run")
+            .agg(F.min("at").cast("bigint").alias("first"), (F.max("at") + 1).cast("bigint").alias("last")).drop("run"))
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 200, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``(doc_id, kept, n_bytes, n_removed, n_spans)`` per row of ``docs``.
 
@@ -166,23 +201,34 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, text: str = "tex
     path = session.fresh_path(spark, "pieces")
     rows.select("row", F.explode(_find_pieces(length)("text")).alias("p")).select("row", "p.*").write.parquet(path)
     pieces = spark.read.parquet(path)
-    anchors = pieces.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed")).where("times > 1")
+    anchors = pieces.groupBy("anchor").agg(
+        F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed"),
+        (F.sum(F.col("size") + length - 1) > ANCHOR_BYTES).alias("large")).where("times > 1")
     path = session.fresh_path(spark, "shared-pieces")
     pieces.join(anchors.drop("times"), "anchor").write.parquet(path)
     shared = spark.read.parquet(path)
 
     # One piece of each content stands for all its copies.
-    contents = shared.where("mixed").groupBy("anchor", "content").agg(
+    contents = shared.where("mixed").groupBy("anchor", "content", "large").agg(
         F.count("*").alias("times"), F.min(F.struct("row", "start", "size")).alias("at"))
-    wanted = contents.groupBy("at.row").agg(F.collect_list(F.struct("at.start", "at.size", "anchor", "content")).alias("pieces"))
     cut = F.arrow_udf(lambda texts, some: _cut(texts, some, length), "array<binary>")
-    shards = (rows.select("row", "text").join(wanted, "row").dropDuplicates(["row"])
-              .select(F.explode(F.arrays_zip("pieces", cut("text", "pieces").alias("bytes"))).alias("p"))
-              .select("p.pieces.anchor", "p.pieces.content", "p.bytes").repartition("anchor"))
+
+    def with_bytes(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("at.row").agg(F.collect_list(F.struct("at.start", "at.size", "anchor", "content")).alias("pieces"))
+        return (rows.select("row", "text").join(wanted, "row").dropDuplicates(["row"])
+                .select(F.explode(F.arrays_zip("pieces", cut("text", "pieces").alias("bytes"))).alias("p"))
+                .select("p.pieces.anchor", "p.pieces.content", "p.bytes"))
+
     ranges = "anchor bigint, content bigint, first bigint, last bigint"
-    path = session.fresh_path(spark, "repeated-ranges")
-    shards.mapInArrow(lambda batches: _sort_shards(batches, length), ranges).write.parquet(path)
-    compared = spark.read.schema(ranges).parquet(path)
+    paths = [session.fresh_path(spark, "repeated-ranges")]
+    shards = with_bytes(contents.where("NOT large")).repartition("anchor").sortWithinPartitions("anchor")
+    shards.mapInArrow(lambda batches: _sort_shards(batches, length), ranges).write.parquet(paths[0])
+    if not shared.where("mixed AND large").isEmpty():
+        path = session.fresh_path(spark, "large-anchors")
+        with_bytes(contents.where("large")).write.parquet(path)
+        paths.append(session.fresh_path(spark, "repeated-ranges"))
+        _count_strings(spark.read.parquet(path), length).write.parquet(paths[1])
+    compared = spark.read.schema(ranges).parquet(*paths)
 
     start, end = F.col("start"), F.col("start") + F.col("size")
     mixed = shared.where("mixed")

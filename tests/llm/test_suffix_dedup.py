@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import suffix_dedup, suffix_sort
@@ -35,6 +36,42 @@ def test_matches_a_direct_search(spark, length):
     assert Counter((r["doc_id"], bytes(r["kept"]), *tuple(r)[2:]) for r in got) == want
 
 
+def test_passage_that_goes_on_differently_in_each_text(spark, monkeypatch):
+    most, sort_shards = 20_000, suffix_dedup._sort_shards
+
+    def checked(batches, length):
+        sizes, batches = Counter(), list(batches)
+        for batch in batches:
+            for anchor, piece in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                sizes[anchor] += len(piece)
+        assert max(sizes.values(), default=0) <= most
+        yield from sort_shards(iter(batches), length)
+
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", most, raising=False)
+    monkeypatch.setattr(suffix_dedup, "_sort_shards", checked)
+    rng = random.Random(4)
+    passage = rows.text(rng, 120)
+    texts = [rows.text(rng, 20) + passage + rows.text(rng, 60) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r["doc_id"], bytes(r["kept"]), *tuple(r)[2:]) for r in suffix_dedup.remove_repeated_strings(docs).collect())
+    assert got == [(i, *x) for i, x in enumerate(direct(texts, 200))]
+
+
+def test_shards_are_sorted_as_their_pieces_arrive():
+    rng, read = np.random.default_rng(3), []
+
+    def batches():
+        for anchor in range(6):
+            read.append(anchor)
+            piece = rng.bytes(suffix_dedup.SHARD_BYTES // 2 + 1)
+            yield pa.record_batch([pa.array([anchor] * 2), pa.array([0, 1]), pa.array([piece, piece[:300]])], names=["a", "b", "c"])
+
+    found = suffix_dedup._sort_shards(batches(), 200)
+    next(found)
+    assert len(read) < 6
+    assert sum(len(b) for b in found) > 0 and len(read) == 6
+
+
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeated_strings(spark.createDataFrame([], rows.SCHEMA)).count() == 0
 
