@@ -22,7 +22,11 @@ GROUP_DOCS = 64
 # Shares are counted in whole parts of a word, so that exchanges lose nothing to rounding.
 WORD_PARTS = 1 << 20
 
-_DOC = "struct<draw:bigint,doc_id:{id},size:bigint,share:bigint>"
+# Repeats of a row are made in runs of so many, as each run is an array in memory first.
+_RUN = 1 << 16
+
+# ``draw`` is equal in equal rows, ``turn`` differs.
+_DOC = "struct<turn:bigint,draw:bigint,doc_id:{id},size:bigint,share:bigint>"
 
 
 def word_count(text: Column) -> Column:
@@ -59,8 +63,14 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _repeat(rows: DataFrame, times: str, number: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, numbered from 0 in column ``number``."""
+    runs = rows.withColumn(number, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(times) - 1, F.lit(_RUN).cast("bigint"))))
+    return runs.withColumn(number, F.explode(F.sequence(F.col(number), F.least(F.col(number) + _RUN, F.col(times)) - 1)))
+
+
 def _with_share(doc: Column, share: Column) -> Column:
-    return F.struct(doc["draw"].alias("draw"), doc["doc_id"].alias("doc_id"), doc["size"].alias("size"), share.alias("share"))
+    return F.struct(doc["turn"].alias("turn"), doc["draw"].alias("draw"), doc["doc_id"].alias("doc_id"), doc["size"].alias("size"), share.alias("share"))
 
 
 def _exchange(state: Column, doc: Column) -> Column:
@@ -69,7 +79,7 @@ def _exchange(state: Column, doc: Column) -> Column:
     full = lambda d: d["size"] * F.lit(WORD_PARTS)
     gain = F.least(full(open_) - open_["share"], doc["share"])
     loss = F.least(open_["share"], full(doc) - doc["share"])
-    chance = F.pmod(F.xxhash64(open_["draw"], doc["draw"]), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chance = F.pmod(F.xxhash64(open_["turn"], doc["turn"]), F.lit(1 << 30)) / F.lit(float(1 << 30))
     moved = F.when(chance * (gain + loss) < loss, gain).otherwise(-loss)
 
     def settle(by: Column) -> Column:
@@ -84,11 +94,11 @@ def _round_groups(docs: DataFrame, level: int, kind: str) -> DataFrame:
     """Splits each source's documents into groups and rounds within them: ``open`` is the one
     document a group leaves undecided, ``done`` has the others."""
     n_groups = F.ceil(F.col("n_docs") / GROUP_DOCS)
-    group = F.pmod(F.xxhash64("doc.draw", F.lit(level)), n_groups)
+    group = F.pmod(F.xxhash64("doc.turn", F.lit(level)), n_groups)
     grouped = (docs.groupBy("source", "source_size", "target", "n_docs", group.alias("group"))
                .agg(F.sort_array(F.collect_list("doc")).alias("docs")))
     start = F.struct(F.get("docs", F.lit(0)).alias("open"), F.array().cast(f"array<{kind}>").alias("done"))
-    state = F.aggregate(F.slice("docs", 2, GROUP_DOCS * 1000), start, _exchange)
+    state = F.aggregate(F.slice("docs", F.lit(2), F.size("docs")), start, _exchange)
     return grouped.select("source", "source_size", "target", n_groups.alias("n_docs"), state.alias("state"))
 
 
@@ -104,9 +114,12 @@ def copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: f
     """
     spark = docs.sparkSession
     path = session.fresh_path(spark, "document-sizes")
-    docs.select(F.col(id_col).alias("doc_id"), F.col(source).alias("source"),
-                F.xxhash64(F.lit(seed), id_col, source, text).alias("draw"),
-                word_count(F.col(text)).alias("size")).write.parquet(path)
+    counted = docs.select(F.col(id_col).alias("doc_id"), F.col(source).alias("source"),
+                          F.xxhash64(F.lit(seed), id_col, source, text).alias("draw"),
+                          word_count(F.col(text)).alias("size")).groupBy("doc_id", "source", "draw", "size").agg(F.count("*").alias("times"))
+    # Equal rows would all meet in one group, so each gets a turn of its own.
+    turn = F.when(F.col("number") == 0, F.col("draw")).otherwise(F.xxhash64("draw", "number"))
+    _repeat(counted, "times", "number").select("doc_id", "source", "draw", turn.alias("turn"), "size").write.parquet(path)
     sizes = spark.read.parquet(path)
     targets = source_targets(sizes, weights, total_share, max_repeat)
     stats = session.fresh_path(spark, "source-targets")
@@ -117,7 +130,7 @@ def copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: f
     kind = _DOC.format(id=dict(sizes.dtypes)["doc_id"])
     named = bounded_broadcast(targets.withColumnRenamed("source", "target_source"))
     level_docs = sizes.join(named, sizes["source"].eqNullSafe(named["target_source"])).select(
-        "source", "source_size", "target", "n_docs", F.struct("draw", "doc_id", "size", share.alias("share")).alias("doc"))
+        "source", "source_size", "target", "n_docs", F.struct("turn", "draw", "doc_id", "size", share.alias("share")).alias("doc"))
 
     most = targets.agg(F.max("n_docs")).first()[0] or 0
     decided, level = [], 0
@@ -134,9 +147,9 @@ def copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: f
         decided[0] = decided[0].unionByName(rows)
     full = F.col("doc.size") * WORD_PARTS
     # One document per source is still undecided: its share is its chance.
-    chance = F.pmod(F.xxhash64("doc.draw", F.lit("last")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chance = F.pmod(F.xxhash64("doc.turn", F.lit("last")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     last = level_docs.select("source", "source_size", "target", F.struct(
-        "doc.draw", "doc.doc_id", "doc.size", F.when(chance * full < F.col("doc.share"), full).otherwise(0).cast("bigint").alias("share")).alias("doc"))
+        "doc.turn", "doc.draw", "doc.doc_id", "doc.size", F.when(chance * full < F.col("doc.share"), full).otherwise(0).cast("bigint").alias("share")).alias("doc"))
     extra = F.when((F.col("doc.share") > 0) & (F.col("doc.share") == full), 1).otherwise(0)
     return decided[0].unionByName(last).select(
         "doc.doc_id", "source", "doc.draw", "doc.size", "source_size", "target", (F.floor(rate) + extra).cast("bigint").alias("copies"))
@@ -152,6 +165,5 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: floa
     totals = (chosen.groupBy(F.col("doc_id").alias("__id"), F.col("draw").alias("__drawn"))
               .agg(F.sum("copies").alias("__copies")).where("__copies > 0"))
     drawn = docs.withColumn("__draw", F.xxhash64(F.lit(seed), id_col, source, text)).dropDuplicates([id_col, "__draw"])
-    repeats = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies"))).alias("__copy")
     same = (drawn["__draw"] == totals["__drawn"]) & drawn[id_col].eqNullSafe(totals["__id"])
-    return drawn.join(totals, same).select(*[drawn[c] for c in docs.columns], repeats).drop("__copy")
+    return _repeat(drawn.join(totals, same).select(*[drawn[c] for c in docs.columns], "__copies"), "__copies", "__copy").drop("__copies", "__copy")

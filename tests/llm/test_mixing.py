@@ -62,6 +62,15 @@ def test_rows_are_repeated_as_often_as_chosen(spark):
     assert Counter(r["doc_id"] for r in mixed.collect()) == +want
 
 
+def test_no_row_of_many_equal_ones_is_lost(spark):
+    equal = spark.range(70_000).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "'a b' AS text", "'s' AS source")
+    got = mixing.copies(equal, (1,), 0.5).groupBy("copies").count().collect()
+    found = {r["copies"]: r["count"] for r in got}
+    assert sum(found.values()) == 70_000
+    assert abs(found[1] - 35_000) <= 1
+    assert mixing.mix(equal, (1,), 0.5).count() == found[1]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], rows.SCHEMA)
     assert mixing.copies(docs).count() == mixing.mix(docs).count() == 0
