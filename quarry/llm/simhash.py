@@ -168,9 +168,14 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, te
                   id_col: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Of repeated rows with that id one stays. Rows with a null id can't be told apart and all stay.
+    A null id comes after all others. Rows are told apart by id and text, so different texts with
+    one id are different documents, and of repeated rows one stays.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits, text, id_col)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    first = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return first.unionByName(docs.where(F.col(id_col).isNull()))
+    row = F.xxhash64(id_col, text)
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), row.alias("row"))
+    groups = near_duplicates(docs.select(key.alias("key"), F.col(text).alias("text")), shingle_words, max_bits, "text", "key")
+    # A group is named by the smallest key in it.
+    kept = groups.select(F.col("component_id.id").alias("__id"), F.col("component_id.row").alias("__kept")).distinct()
+    keyed = docs.withColumn("__row", row)
+    same = (keyed["__row"] == kept["__kept"]) & keyed[id_col].eqNullSafe(kept["__id"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "__row"]).drop("__row")

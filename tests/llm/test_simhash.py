@@ -72,6 +72,15 @@ def test_one_document_of_a_group_stays(spark):
     assert kept.count(None) == 1
 
 
+def test_missing_and_shared_ids(spark):
+    rng = random.Random(8)
+    first, second, third = (rows.text(rng, 60) for _ in range(3))
+    data = [(None, first), (None, first + " "), (None, second), (1, third), (1, "other " + rows.text(rng, 50)), (None, third)]
+    kept = simhash.one_per_group(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].strip()) for r in kept) == sorted(
+        [(0, first.strip()), (0, second.strip()), (1, third.strip()), (1, data[4][1].strip())])
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(201)}
