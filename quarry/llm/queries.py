@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, line_dedup, mixing, neighbours, quality_classifier, quality_rules, simhash, suffix_dedup, toxicity, url_filter
+from quarry.llm import (bpe, hard_negatives, line_dedup, mixing, neighbours, quality_classifier, quality_rules, sharding, simhash, suffix_dedup,
+                        toxicity, url_filter, vector_codes)
+from quarry.llm.integer_vectors import integer_vectors, stored
 from quarry.operators.core import bounded_broadcast
 from quarry.sources.tables import read_table
 
@@ -104,3 +107,32 @@ def repeated_string_removal(spark: SparkSession, base: str) -> DataFrame:
     """Digest of every document without the bytes of 200-byte strings that occur elsewhere too."""
     cleaned = suffix_dedup.remove_repeated_strings(read_table(spark, base, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """For every fiftieth vector and each of its five best matches, the three hardest negatives.
+
+    Every seventh vector's label is moved on by one, which adds known label noise.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, base, "embeddings").select("vec_id", label.alias("label"), "embedding")
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Eight-byte code of every vector and what it loses, alone and summed over its label."""
+    vectors = stored(integer_vectors(read_table(spark, base, "embeddings"), 4096), "vectors")
+    books = vector_codes.fit_codebooks(vectors)
+    codes = stored(vector_codes.encode(vectors, books), "codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Shard and place of every document when the corpus is cut into 40 shards of equal size."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, base, "documents").select("doc_id", F.octet_length(text).alias("bytes"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    shards = sharding.contiguous_shards(rows, 40, F.col("bytes") + 16)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
