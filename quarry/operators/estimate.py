@@ -3,8 +3,11 @@ bootstrap intervals and column summaries, all as distributed aggregates."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -243,23 +246,113 @@ def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "column string, statistic string, value double")
 
 
+# Fractions of the values between which quantiles are looked for.
+_GRID = 2000
+
+
+def values_near(values: DataFrame, by: Sequence[str], col: str, ranges: Callable[[Column], list[tuple[Column, Column]]]) -> DataFrame:
+    """``(*by, n, v, first, rows)``: per group, the distinct non-null values of ``col`` that hold the places
+    of ``ranges(n)`` (first and last of each, from 0), with the place where each value starts.
+
+    Mergeable quantile summaries of all groups give values close around the places. Only what lies
+    between these is put in order; the rows in between are counted, so a group with most of the
+    rows is no large sort.
+    """
+    data = values.select(*by, F.col(col).cast("double").alias("v")).where("v is not null")
+    near = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile_approx("v", [i / _GRID for i in range(_GRID + 1)], ACCURACY).alias("grid"))
+    at = lambda place: F.greatest(F.lit(0), F.least(F.lit(_GRID), place)).cast("int")
+    spans = [F.struct(F.get("grid", at(F.floor((first / F.col("n") - 2 / ACCURACY) * _GRID) - 1)).alias("low"),
+                      F.get("grid", at(F.ceil((last / F.col("n") + 2 / ACCURACY) * _GRID) + 1)).alias("high")) for first, last in ranges(F.col("n"))]
+    spanned = bounded_broadcast(near.select(*[F.col(c).alias(f"__{c}") for c in by], "n", F.array(*spans).alias("spans")))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by], F.lit(True))
+    inside = F.exists("spans", lambda s: F.col("v").between(s["low"], s["high"]))
+    # Rows outside count at the end of the span before them.
+    passed = F.array_max(F.transform(F.filter("spans", lambda s: s["high"] < F.col("v")), lambda s: s["high"]))
+    placed = data.join(spanned, same).select(*by, "n", F.when(inside, F.col("v")).otherwise(passed).alias("v"), (~inside).alias("outside"))
+    counted = placed.groupBy(*by, "n", "v", "outside").agg(F.count("*").alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy(*by).orderBy(F.col("v").asc_nulls_first(), "outside"))
+    return counted.withColumn("first", upto - F.col("rows")).where("not outside").select(*by, "n", "v", "first", "rows")
+
+
+def quantiles_by(values: DataFrame, by: Sequence[str], col: str, ps: dict[str, float]) -> DataFrame:
+    """``(*by, n, *ps)``: exact quantiles of each group's non-null values, interpolated between
+    neighbours: ``x[floor h] + (h - floor h) * (x[floor h + 1] - x[floor h])`` with ``h = p (n - 1)``."""
+    place = lambda p, n: F.lit(p) * (n - 1)
+    upper = lambda p, n: F.least(F.floor(place(p, n)) + 1, n - 1)
+    near = values_near(values, by, col, lambda n: [(F.floor(place(p, n)), upper(p, n)) for p in ps.values()])
+    at = lambda k: F.max(F.when((F.col("first") <= k) & (k < F.col("first") + F.col("rows")), F.col("v")))
+    n = F.col("n")
+    found = near.groupBy(*by, "n").agg(*[at(k).alias(f"__{name}_{side}") for name, p in ps.items() for side, k in (("low", F.floor(place(p, n))), ("high", upper(p, n)))])
+    share = lambda p: place(p, n) - F.floor(place(p, n))
+    return found.select(*by, "n", *[(F.col(f"__{name}_low") + share(p) * (F.col(f"__{name}_high") - F.col(f"__{name}_low"))).alias(name) for name, p in ps.items()])
+
+
 def medians_by(values: DataFrame, key: str, col: str, out: str = "median") -> DataFrame:
-    """``(key, out)``: the exact median of each key's non-null values; the mean of the middle two
-    for an even number.
+    """``(key, out)``: the exact median of each key's non-null values."""
+    return quantiles_by(values, [key], col, {out: 0.5}).select(key, out)
+
+
+def histogram_by(values: DataFrame, by: Sequence[str], col: str, width: float, bins: int = 30) -> DataFrame:
+    """``(*by, bins)``: per group, how many values lie in each of ``bins`` ranges of ``width`` from 0 on,
+    lower ends included."""
+    v = F.col(col)
+    return values.groupBy(*by).agg(F.array(*[F.count_if((v >= i * width) & (v < (i + 1) * width)) for i in range(bins)]).alias("bins"))
+
+
+def _resampled_medians(n: int, reps: int, rng: np.random.Generator) -> np.ndarray:
+    """Places, from 0, of the two middle values in ``reps`` resamples of ``n`` rows with replacement.
+
+    The middle ones of ``n`` random places are distributed like those of ``n`` random fractions,
+    which follow beta distributions; so no resample is drawn row by row.
+    """
+    lower = (n + 1) // 2
+    first = rng.beta(lower, n - lower + 1, reps)
+    second = first if n % 2 else first + (1 - first) * rng.beta(1, n - lower, reps)
+    return np.minimum((np.stack([first, second]) * n).astype(np.int64), n - 1)
+
+
+def bootstrap_medians_by(values: DataFrame, by: Sequence[str], col: str, reps: int = 1000, alpha: float = 0.05, seed: int = 7) -> DataFrame:
+    """``(*by, lo, hi)``: per group, the bootstrap percentile interval of the median over ``reps``
+    resamples of the group's non-null values.
 
-    Approximate quantiles first give two values close around each median. Only the distinct values
-    between them are then put in order, so a key with most of the rows is no large sort.
+    A resample's median lies within a few square roots of ``n`` of the middle, so only the values
+    there are gathered.
     """
-    v, eps = F.col(col), 2.0 / ACCURACY
-    data = values.select(key, v).where(v.isNotNull())
-    near = data.groupBy(key).agg(F.percentile_approx(v, [0.5 - eps, 0.5 + eps], ACCURACY).alias("near"), F.count("*").alias("n"))
-    # All values below the bracket are one row, without a value.
-    counted = data.join(bounded_broadcast(near), key).where(v <= F.col("near")[1]).groupBy(
-        key, "n", F.when(v >= F.col("near")[0], v).alias("v")).agg(F.count("*").alias("rows"))
-    upto = F.sum("rows").over(Window.partitionBy(key).orderBy(F.col("v").asc_nulls_first()))
-    placed = counted.withColumn("upto", upto)
-    at = lambda place: F.max(F.when((F.col("upto") > place) & (F.col("upto") - F.col("rows") <= place), F.col("v")))
-    return placed.groupBy(key).agg(((at(F.floor((F.col("n") - 1) / 2)) + at(F.floor(F.col("n") / 2))) / 2).alias(out))
+    reach = lambda n: F.ceil(4 * F.sqrt(n))
+    near = values_near(values, by, col, lambda n: [(F.greatest(F.lit(0), F.floor(n / 2) - reach(n)), F.least(n - 1, F.floor(n / 2) + reach(n)))])
+    ordered = near.groupBy(*by, "n").agg(F.array_sort(F.collect_list(F.struct("first", "v"))).alias("near"))
+
+    @F.arrow_udf("struct<lo:double,hi:double>")
+    def interval(n: pa.Array, near: pa.Array) -> pa.Array:
+        bounds = []
+        for size, values in zip(n.to_pylist(), near):
+            first, v = (values.values.field(name).to_numpy() for name in ("first", "v"))
+            places = _resampled_medians(size, reps, np.random.default_rng([seed, size]))
+            medians = v[np.maximum(np.searchsorted(first, places, "right") - 1, 0)].mean(axis=0)
+            bounds.append(dict(zip(("lo", "hi"), np.quantile(medians, [alpha / 2, 1 - alpha / 2]).tolist())))
+        return pa.array(bounds, pa.struct([("lo", pa.float64()), ("hi", pa.float64())]))
+
+    return ordered.select(*by, interval("n", "near").alias("bounds")).select(*by, "bounds.lo", "bounds.hi")
+
+
+def duration_profile(trips: DataFrame, by: str = "payment_type", cap: float = 120.0, width: float = 4.0) -> DataFrame:
+    """Trip durations in minutes per group: percentiles, trips under ``cap`` with their mean and median,
+    a histogram, and the bootstrap interval of the median. Null is a group of its own."""
+    minutes = (F.unix_micros(F.col("dropoff_time").cast("timestamp")) - F.unix_micros(F.col("pickup_time").cast("timestamp"))) / 60_000_000.0
+    timed = trips.where("dropoff_time is not null").select(by, minutes.alias("duration"))
+    short = timed.where(F.col("duration") < cap)
+    parts = [
+        quantiles_by(timed, [by], "duration", {"p10": 0.1, "p50": 0.5, "p90": 0.9}).withColumnRenamed("n", "trips"),
+        timed.groupBy(by).agg(F.count_if(F.col("duration") < cap).alias("below"), F.avg(F.when(F.col("duration") < cap, F.col("duration"))).alias("mean_below")),
+        quantiles_by(short, [by], "duration", {"median_below": 0.5}).drop("n"),
+        histogram_by(timed, [by], "duration", width),
+        bootstrap_medians_by(timed, [by], "duration").withColumnsRenamed({"lo": "median_lo", "hi": "median_hi"}),
+    ]
+    joined = parts[0]
+    for number, part in enumerate(parts[1:]):
+        other = part.withColumnRenamed(by, f"__by{number}")
+        joined = joined.join(other, F.col(by).eqNullSafe(F.col(f"__by{number}")), "left").drop(f"__by{number}")
+    return joined.select(by, "trips", "p10", "p50", "p90", "below", "mean_below", "median_below", "bins", "median_lo", "median_hi")
 
 
 def trip_estimates(trips: DataFrame, half_width: float = 0.01, alpha: float = 0.05) -> DataFrame:

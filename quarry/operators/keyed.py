@@ -79,6 +79,21 @@ def partition_offsets(records: DataFrame) -> DataFrame:
     ).orderBy("topic", "partition")
 
 
+def with_lost_offsets(records: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Adds ``lost_before``: how many offsets directly before a record's have no record in its topic partition.
+
+    Offsets are looked at in blocks, so a partition with most of the records is not sorted in one task.
+    """
+    blocked = records.withColumn("__block", F.floor(F.col("offset") / block))
+    before = F.lag("offset").over(Window.partitionBy("topic", "partition", "__block").orderBy("offset"))
+    ends = blocked.groupBy("topic", "partition", "__block").agg(F.max("offset").alias("__end"))
+    carried = F.lag("__end").over(Window.partitionBy("topic", "partition").orderBy("__block"))
+    carried = bounded_broadcast(ends.select("topic", "partition", "__block", carried.alias("__carried")))
+    lost = F.col("offset") - F.coalesce("__before", "__carried") - 1
+    return blocked.withColumn("__before", before).join(carried, ["topic", "partition", "__block"]).select(
+        *records.columns, F.coalesce(lost, F.lit(0)).alias("lost_before"))
+
+
 def topic_word_count(records: DataFrame, width: str = "10 seconds") -> DataFrame:
     """Space-separated words of record values per tumbling window of the record timestamp;
     works on a batch or a streaming DataFrame of topic records."""

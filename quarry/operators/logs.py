@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
@@ -103,3 +103,20 @@ def problem_digest(server_log: DataFrame) -> DataFrame:
         F.count("*").alias("count"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
     return daily.groupBy("level", "problem").agg(
         F.sum("count").alias("count"), F.count("*").alias("days"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
+def visits(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Visits from summaries ``(ip, agent, part, url, requests, errors, first, last)`` per client, stretch of
+    ``gap_seconds`` and url. A visit goes on while its client's next request comes at most ``gap_seconds`` later."""
+    client = ["ip", "agent"]
+    stretches = parts.groupBy(*client, "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy(*client).orderBy("part")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    started = stretches.select(*client, "part", F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1).alias("new"))
+    numbered = started.select(*client, "part", F.sum("new").over(in_order).alias("visit"))
+    by_url = parts.join(numbered, [*client, "part"]).groupBy(*client, "visit", "url").agg(
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return by_url.groupBy(*client, "visit").agg(
+        F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("requests").alias("requests"), F.count("*").alias("pages"),
+        F.sum("errors").alias("errors"), F.min(F.struct("first", "url"))["url"].alias("entry_url"),
+        F.min(F.struct(-F.unix_micros("last"), "url"))["url"].alias("exit_url")).drop("visit")

@@ -95,9 +95,11 @@ def user_library(plays: DataFrame, catalogue: DataFrame, user: int, k: int = 40)
     ).limit(k)
 
 
-def music_graph(plays: DataFrame, co_listen_n: int = 1000) -> DataFrame:
-    """Typed weighted edges ``(src_kind, src, dst_kind, dst, weight)`` of the music graph:
-    track-track co-listening (x1), user-track (x0.5), user-artist (x0.5), artist-track (x1)."""
+def music_graph(plays: DataFrame, user: int, co_listen_n: int = 1000) -> DataFrame:
+    """Typed weighted edges ``(src_kind, src, dst_kind, dst, weight)`` of the music graph as a walk from
+    ``user`` sees it: track-track co-listening (x1), user-track (x0.5), user-artist (x0.5), artist-track (x1).
+    No edge leads to a user, so only this user's own edges matter."""
+    mine = plays.where(F.col("user_id") == user)
 
     def typed(edges: DataFrame, src_kind: str, dst_kind: str, factor: float) -> DataFrame:
         return edges.select(
@@ -108,8 +110,8 @@ def music_graph(plays: DataFrame, co_listen_n: int = 1000) -> DataFrame:
 
     return (
         typed(co_listen_edges(plays, n=co_listen_n), TRACK, TRACK, 1.0)
-        .unionByName(typed(affinity_edges(plays, "user_id", "track_id", 1000), USER, TRACK, 0.5))
-        .unionByName(typed(affinity_edges(plays, "user_id", "artist_id", 100), USER, ARTIST, 0.5))
+        .unionByName(typed(affinity_edges(mine, "user_id", "track_id", 1000), USER, TRACK, 0.5))
+        .unionByName(typed(affinity_edges(mine, "user_id", "artist_id", 100), USER, ARTIST, 0.5))
         .unionByName(typed(affinity_edges(plays, "artist_id", "track_id", 100), ARTIST, TRACK, 1.0))
     )
 
@@ -144,14 +146,13 @@ def personalized_pagerank(edges: DataFrame, start: DataFrame, user: int, alpha:
     return x.where(F.col("score") > 0).select("kind", "vertex", F.round("score", 5).alias("score"))
 
 
-def start_vector(plays: DataFrame, catalogue: DataFrame, user: int) -> DataFrame:
-    """The user and every id of its library, typed."""
-    lib = library(plays, catalogue, user).select(
-        F.when(F.col("kind") == "artist", F.lit(ARTIST)).otherwise(F.lit(TRACK)).alias("kind"),
-        F.col("id").alias("vertex"),
-    )
+def start_vector(plays: DataFrame, user: int) -> DataFrame:
+    """``(kind, vertex)``: the user and every track and artist this user has played."""
+    mine = plays.where(F.col("user_id") == user)
     me = plays.sparkSession.createDataFrame([(USER, user)], "kind string, vertex long")
-    return me.unionByName(lib)
+    tracks = mine.select(F.lit(TRACK).alias("kind"), F.col("track_id").alias("vertex"))
+    artists = mine.select(F.lit(ARTIST).alias("kind"), F.col("artist_id").alias("vertex"))
+    return me.unionByName(tracks).unionByName(artists).where("vertex is not null").distinct()
 
 
 def recommend_tracks(scores: DataFrame, catalogue: DataFrame, k: int = 40) -> DataFrame:
@@ -194,6 +195,16 @@ def expiring_play_counts(plays: DataFrame, ttls: Sequence[int] = (10, 60, 300),
     )
 
 
+def merge_sessions(parts: DataFrame) -> DataFrame:
+    """Sessions ``(user_id, ttl, bucket, first_ts, last_ts, plays)`` from parts of sessions that may overlap."""
+    in_bucket = Window.partitionBy("user_id", "ttl", "bucket").orderBy("first_ts", "last_ts")
+    ended = F.max("last_ts").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(ended.isNull() | (F.col("first_ts") - ended > F.col("ttl")), 1).otherwise(0)
+    numbered = parts.withColumn("__new", starts).withColumn("__session", F.sum("__new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "ttl", "bucket", "__session").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("plays").alias("plays")).drop("__session")
+
+
 def chain_sessions(local: DataFrame) -> DataFrame:
     """Joins sessions ``(user_id, ttl, bucket, first_ts, last_ts, plays)`` formed per time bucket
     where they are at most ``ttl`` seconds apart across a bucket's border."""
@@ -263,3 +274,18 @@ def play_profile(plays: DataFrame) -> DataFrame:
     return plays.groupBy("user_id").agg(
         F.max_by("track_id", F.struct("ts", "track_id")).alias("last_track"), F.max_by("artist_id", artist_at).alias("last_artist"),
         F.max("ts").alias("last_ts"), F.count("*").alias("plays"))
+
+
+def weekly_chart(plays: DataFrame, catalogue: DataFrame, n: int = 40) -> DataFrame:
+    """The ``n`` most played tracks of each week (from Monday, UTC), with last week's place, the best
+    place so far and the number of charts a track has been on."""
+    week = F.trunc(F.timestamp_seconds("ts"), "week").alias("week")
+    counts = plays.groupBy(week, "track_id").agg(F.count("*").alias("plays"))
+    charts = top_n_per_key(counts, ["week"], [F.desc("plays"), F.asc("track_id")], n, "rank")
+    so_far = Window.partitionBy("track_id").orderBy("week")
+    last_week = F.when(F.lag("week").over(so_far) == F.date_sub("week", 7), F.lag("rank").over(so_far))
+    tracks = catalogue.where(F.col("kind") == TRACK).select(F.col("id").alias("track_id"), "name", "artist")
+    placed = charts.select("*", last_week.alias("last_rank"), F.min("rank").over(so_far).alias("peak"), F.row_number().over(so_far).cast("bigint").alias("weeks"))
+    return placed.join(tracks, "track_id", "left").select(
+        "week", F.col("rank").cast("int").alias("rank"), "track_id", "name", "artist", "plays", F.col("last_rank").cast("int").alias("last_rank"),
+        F.col("peak").cast("int").alias("peak"), "weeks")

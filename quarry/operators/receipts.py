@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.scan import scan_groups
+
 OPEN = "openShift"
 CLOSE = "closeShift"
 
@@ -199,3 +204,51 @@ def weekly_statement(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("user_inn").orderBy("week")
     before = F.when(F.lag("week").over(in_order) == F.date_sub("week", 7), F.lag("amount").over(in_order)).otherwise(0)
     return weeks.withColumn("change", F.col("amount") - before)
+
+
+STATEMENT = "kkt_reg_id string, seq bigint, opened timestamp, closed timestamp, ending string, receipts bigint, amount bigint"
+
+
+def _follow_shifts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Statements of one register's shifts from its documents in order. Between batches it
+    remembers the shift that is open."""
+    names = ["kkt_reg_id", "seq", "opened", "closed", "ending", "receipts", "amount"]
+    types = [pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.timestamp("us", "UTC"), pa.string(), pa.int64(), pa.int64()]
+    shift, seq = None, 0
+
+    def table(ended: list[list]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*ended), types)], names=names)
+
+    for batch in batches:
+        ended = []
+        for subtype, time, receipts, amount in zip(*(batch.column(c).to_pylist() for c in ("subtype", "doc_time", "receipts", "amount"))):
+            if subtype in (OPEN, CLOSE):
+                if shift:
+                    shift[3:5] = (time, "closed") if subtype == CLOSE else (None, "reopened")
+                    ended.append(shift)
+                shift = None
+                if subtype == OPEN:
+                    seq += 1
+                    shift = [key[0].as_py(), seq, time, None, "running", 0, 0]
+            elif shift:
+                shift[5] += receipts
+                shift[6] += amount
+        if ended:
+            yield table(ended)
+    if shift:
+        yield table([shift])
+
+
+def shift_statements(docs: DataFrame) -> DataFrame:
+    """Every shift of a cash register, from its opening document to the register's next opening or
+    closing one: receipts, amount and how it ended.
+
+    Receipts of the same second are summed up first; only these sums and the documents that open or
+    close a shift are scanned in order.
+    """
+    known = docs.where("kkt_reg_id is not null and doc_time is not null")
+    receipt = F.col("subtype") == "receipt"
+    summed = known.where(receipt).groupBy("kkt_reg_id", "doc_time", "subtype").agg(
+        F.count("*").alias("receipts"), F.coalesce(F.sum("total_sum"), F.lit(0)).alias("amount"))
+    marks = known.where(F.col("subtype").isin(OPEN, CLOSE)).select("kkt_reg_id", "doc_time", "subtype", F.lit(0).cast("bigint").alias("receipts"), F.lit(0).cast("bigint").alias("amount"))
+    return scan_groups(marks.unionByName(summed), ["kkt_reg_id"], ["doc_time", "subtype"], _follow_shifts, STATEMENT)

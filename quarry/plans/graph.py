@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from quarry.operators import graph as ops
+from quarry.operators import suggestions
 from quarry.plans import inputs
 
 
@@ -60,4 +61,5 @@ def friend_set_overlap(spark: SparkSession, base: str, member: int = 1,
     return ops.friend_set_overlap(inputs.table(spark, base, "friend_lists"), member, reference)
 
 
-
+def friend_suggestions(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return suggestions.suggest_friends(inputs.table(spark, base, "friend_lists"), k)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry import session
 from quarry.operators import logs as ops
+from quarry.operators import reach
 from quarry.plans import inputs
 from quarry.sources.sinks import write_table
 
@@ -54,3 +55,13 @@ def daily_traffic_report(spark: SparkSession, base: str) -> DataFrame:
 
 def server_problem_digest(spark: SparkSession, base: str) -> DataFrame:
     return ops.problem_digest(inputs.server_log(spark, base))
+
+
+def hits_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return ops.hits_by_region(inputs.requests(spark, base), inputs.table(spark, base, "ip_regions").distinct())
+
+
+def trailing_active_clients(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Clients per day and over the 7 and 30 days up to it, from the summaries stored at ``out``."""
+    sketches = reach.add_days(inputs.requests(spark, base), out or session.fresh_path(spark, "daily-clients"))
+    return reach.trailing_clients(sketches, [("day_clients", 1), ("week_clients", 7), ("month_clients", 30)])

@@ -53,22 +53,17 @@ def user_library(spark: SparkSession, base: str, user: int | None = None, k: int
     return ops.user_library(_plays(spark, base), _catalogue(spark, base), user, k)
 
 
-def typed_scores(spark: SparkSession, base: str, user: int | None = None, rounds: int = 5) -> DataFrame:
-    """Personalised random-walk scores with their vertex kind: ``(kind, vertex, score)``."""
+def personalized_pagerank(spark: SparkSession, base: str, user: int | None = None, rounds: int = 5) -> DataFrame:
+    """Random-walk scores ``(kind, vertex, score)`` for one user (the most active by default)."""
     user = _user(spark, base, user)
     if user is None:
         return spark.createDataFrame([], "kind string, vertex long, score double")
     plays = _plays(spark, base)
-    start = ops.start_vector(plays, _catalogue(spark, base), user)
-    return ops.personalized_pagerank(ops.music_graph(plays), start, user, rounds=rounds)
-
-
-def personalized_pagerank(spark: SparkSession, base: str, user: int | None = None, rounds: int = 5) -> DataFrame:
-    return typed_scores(spark, base, user, rounds).select("vertex", "score")
+    return ops.personalized_pagerank(ops.music_graph(plays, user), ops.start_vector(plays, user), user, rounds=rounds)
 
 
 def recommend_tracks(spark: SparkSession, base: str, user: int | None = None, k: int = 40) -> DataFrame:
-    return ops.recommend_tracks(typed_scores(spark, base, user), _catalogue(spark, base), k)
+    return ops.recommend_tracks(personalized_pagerank(spark, base, user), _catalogue(spark, base), k)
 
 
 def plays_in_range(spark: SparkSession, base: str, after: int = RANGE_AFTER, before: int = RANGE_BEFORE,
@@ -94,3 +89,7 @@ def track_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 def play_entity_profile(spark: SparkSession, base: str) -> DataFrame:
     return ops.play_profile(inputs.table(spark, base, "plays"))
+
+
+def weekly_track_chart(spark: SparkSession, base: str, n: int = 40) -> DataFrame:
+    return ops.weekly_chart(_plays(spark, base), _catalogue(spark, base), n)

@@ -120,3 +120,7 @@ def taxpayer_weekly_statement(spark: SparkSession, base: str, out: str | None =
     path = out or session.fresh_path(spark, "weekly-statement")
     statement.hint("rebalance", "week").write.mode("errorifexists").partitionBy("week").parquet(path)
     return spark.read.schema(statement.schema).parquet(path).select(*statement.columns)
+
+
+def shift_statements(spark: SparkSession, base: str) -> DataFrame:
+    return ops.shift_statements(inputs.receipt_documents(spark, base))

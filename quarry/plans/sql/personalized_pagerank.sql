@@ -20,9 +20,8 @@ edges AS (
   UNION ALL SELECT 'artist', src, 'track', dst, cnt / sum(cnt) OVER (PARTITION BY src) FROM art
 ),
 lib AS (
-  SELECT DISTINCT c.kind AS k, c.id AS v FROM catalogue c
-  WHERE c.id IN (SELECT track_id FROM p WHERE user_id = (SELECT uid FROM u))
-     OR c.id IN (SELECT artist_id FROM p WHERE user_id = (SELECT uid FROM u) AND artist_id IS NOT NULL)
+  SELECT 'track' AS k, track_id AS v FROM p WHERE user_id = (SELECT uid FROM u)
+  UNION SELECT 'artist', artist_id FROM p WHERE user_id = (SELECT uid FROM u) AND artist_id IS NOT NULL
 ),
 x0 AS (SELECT 'user' AS k, (SELECT uid FROM u) AS v, 1.0::DOUBLE AS s UNION SELECT k, v, 1.0 FROM lib),
 x1 AS (
@@ -55,4 +54,4 @@ x5 AS (
         FROM x4 x JOIN edges e ON e.sk = x.k AND e.src = x.v GROUP BY ALL) w
   FULL JOIN (SELECT 'user' AS k, (SELECT uid FROM u) AS v, 0.15 AS s) r ON w.k = r.k AND w.v = r.v
 )
-SELECT v AS vertex, round(s, 5) AS score FROM x5 WHERE s > 0
+SELECT k AS kind, v AS vertex, round(s, 5) AS score FROM x5 WHERE s > 0

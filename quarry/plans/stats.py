@@ -68,3 +68,7 @@ def trip_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def trip_estimates_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return ops.trip_estimates(_trips(spark, base))
+
+
+def payment_type_profile(spark: SparkSession, base: str) -> DataFrame:
+    return ops.duration_profile(inputs.table(spark, base, "trips"))

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry import session
 from quarry.sources import versions
 
 
@@ -14,6 +15,14 @@ from quarry.sources import versions
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read again: its lineage ends there, and a lost executor
+    costs no more than the tasks it ran."""
+    path = session.fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> str:
     """Create-table-as-select into ``path`` in ``fmt`` (parquet, orc, text-delimited csv).
     An existing ``path`` is an error unless another ``mode`` is asked for."""

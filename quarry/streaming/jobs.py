@@ -13,20 +13,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from quarry import session
 from quarry.functions import agents
 from quarry.functions import text as tx
 from quarry.operators import graph as gops
 from quarry.operators import keyed, music
+from quarry.operators import logs as logs_ops
 from quarry.sources import articles as art
 from quarry.sources import logs, receipts
-from quarry.streaming.runner import (final_rows, locations, read_batches, run_available, run_to_completion,
+from quarry.streaming.runner import (final_rows, locations, read_state, run_available, run_to_completion, run_to_state, stateful,
                                      stream_table, write_batch)
 
 LINES = T.StructType([T.StructField("line", T.StringType())])
@@ -40,18 +43,17 @@ def _timed(rows: DataFrame, column: str, watermark: str | None) -> DataFrame:
     return rows.withWatermark(column, watermark) if watermark else rows
 
 
-def receipts_running_total(spark: SparkSession, base: str, checkpoint: str | None = None,
-                           sink: str | None = None) -> DataFrame:
+def receipts_running_total(spark: SparkSession, base: str, checkpoint: str | None = None) -> DataFrame:
     """Distinct receipt documents and their summed amount over fiscal lines read as a stream.
 
-    Copies are dropped by ``oid``, however far apart they arrive, so the state holds one id per
-    document. The running figures are a global aggregate in complete mode.
+    Of copies of a document, the one whose line sorts first counts, however far apart they arrive; the
+    state holds that line's amount per document.
     """
     lines = stream_table(spark, base, "receipts_json", LINES)
     docs = receipts.documents_with_line(lines).where(F.col("subtype") == "receipt")
-    totals = docs.dropDuplicates(["oid"]).agg(F.count(F.lit(1)).alias("documents"), F.sum("total_sum").alias("total"))
-    return run_to_completion(spark, totals, "receipts_running_total", base, "complete",
-                             checkpoint=checkpoint, sink=sink)
+    copies = docs.groupBy("oid").agg(F.min(F.struct("line", "total_sum")).alias("first"))
+    once = run_to_state(spark, copies, "receipt_amounts", base, checkpoint)
+    return once.agg(F.count(F.lit(1)).alias("documents"), F.sum("first.total_sum").alias("total"))
 
 
 def _server_log(spark: SparkSession, base: str) -> DataFrame:
@@ -63,34 +65,21 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def windowed_word_count(spark: SparkSession, base: str, width: str = "10 seconds", watermark: str | None = None,
-                        checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
-    """Space-separated message words per tumbling event-time window of the server log.
-
-    Update mode: each batch emits the windows it changed; the final rows are the latest
-    per (window, word).
-    """
+                        checkpoint: str | None = None) -> DataFrame:
+    """Space-separated message words per tumbling event-time window of the server log."""
     log = _timed(_server_log(spark, base), "ts", watermark)
     words = log.select("ts", F.explode(tx.space_tokens(F.col("message"))).alias("word"))
     counts = words.groupBy(F.window("ts", width).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-    result = counts.select(F.col("w.start").alias("window_start"), "word", "count")
-    return run_to_completion(spark, result, "windowed_word_count", base, "update",
-                             keys=["window_start", "word"], checkpoint=checkpoint, sink=sink)
+    return run_to_state(spark, counts, "windowed_words", base, checkpoint).select(F.col("w.start").alias("window_start"), "word", "count")
 
 
-def running_word_count(spark: SparkSession, base: str, min_len: int = 4, k: int = 10,
-                       checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
+def running_word_count(spark: SparkSession, base: str, min_len: int = 4, k: int = 10, checkpoint: str | None = None) -> DataFrame:
     """Cumulative counts of lower-cased words of ``min_len``+ characters over articles read as
     a stream; the final answer is the top ``k`` (ties by word)."""
-    lines = stream_table(spark, base, "articles", LINES)
-    docs = art.parse_articles(lines)
-    words = docs.select(F.explode(tx.boundary_tokens(F.col("text"))).alias("word")).where(
-        F.length("word") >= min_len
-    )
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    # Update mode: each batch writes only the words it changed, not the whole vocabulary.
-    final = run_to_completion(spark, counts, "running_word_count", base, "update", keys=["word"],
-                              checkpoint=checkpoint, sink=sink)
-    return final.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
+    docs = art.parse_articles(stream_table(spark, base, "articles", LINES))
+    words = docs.select(F.explode(tx.boundary_tokens(F.col("text"))).alias("word")).where(F.length("word") >= min_len)
+    counts = run_to_state(spark, words.groupBy("word").agg(F.count(F.lit(1)).alias("count")), "running_words", base, checkpoint)
+    return counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
 
 
 def segment_reach(spark: SparkSession, base: str, rsd: float = 0.01,
@@ -116,89 +105,122 @@ def family_reach(spark: SparkSession, base: str, rsd: float = 0.01,
 
 
 def request_rate_flags_stream(spark: SparkSession, base: str, limit: int = 5, watermark: str | None = None,
-                              checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
+                              checkpoint: str | None = None) -> DataFrame:
     """Per-address, per-second request counts kept in streaming state; the final rows are the
     address-seconds above ``limit`` with the calls a limiter rejects."""
     requests = _timed(_requests(spark, base), "ts", watermark)
-    per_second = requests.groupBy("ip", F.window("ts", "1 second").alias("w")).agg(
-        F.count(F.lit(1)).alias("requests")
-    ).select("ip", F.col("w.start").alias("second"), "requests")
-    final = run_to_completion(spark, per_second, "request_rate_flags_stream", base, "update",
-                              keys=["ip", "second"], checkpoint=checkpoint, sink=sink)
+    per_second = requests.groupBy("ip", F.window("ts", "1 second").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
+    final = run_to_state(spark, per_second, "requests_per_second", base, checkpoint).select("ip", F.col("w.start").alias("second"), "requests")
     return final.where(F.col("requests") > limit).withColumn("flagged", F.col("requests") - F.lit(limit))
 
 
-TOPIC_RECORDS = T.StructType([
-    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+# Records as stored tables hold them: text, and times without a zone (UTC).
+RAW_RECORDS = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.LongType()), T.StructField("offset", T.LongType()),
+    T.StructField("key", T.StringType()), T.StructField("value", T.StringType()), T.StructField("timestamp", T.TimestampNTZType()),
 ])
 
-
-def topic_word_count_stream(spark: SparkSession, base: str, table: str = "topic_records", width: str = "10 seconds",
-                            watermark: str | None = None, checkpoint: str | None = None,
-                            sink: str | None = None) -> DataFrame:
-    """Windowed word counts over message-queue records (a topic's columns) read as a stream
-    from the table ``table`` of ``base``; the final rows equal the batch counts."""
-    records = _timed(stream_table(spark, base, table, TOPIC_RECORDS), "timestamp", watermark)
-    counts = keyed.topic_word_count(records, width)
-    return run_to_completion(spark, counts, f"topic_word_count_stream-{table}", base, "update",
-                             keys=["window_start", "word"], checkpoint=checkpoint, sink=sink)
-
-
-SESSION_OUT = T.StructType([T.StructField(c, T.LongType()) for c in ("user_id", "bucket", "first_ts", "last_ts", "plays")])
-SESSION_STATE = T.StructType([
-    T.StructField("first", T.ArrayType(T.LongType())), T.StructField("last", T.ArrayType(T.LongType())),
-    T.StructField("n", T.ArrayType(T.LongType())),
-])
+def topic_word_count_stream(spark: SparkSession, base: str, topic: str = "messages", width: str = "10 seconds",
+                            watermark: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Word counts per time window over one topic's records, read as a stream."""
+    records = stream_table(spark, base, "topic_records", RAW_RECORDS).where(F.col("topic") == topic)
+    timed = _timed(records.withColumn("timestamp", F.col("timestamp").cast("timestamp")), "timestamp", watermark)
+    words = timed.select("timestamp", F.explode(tx.space_tokens(F.col("value"))).alias("word"))
+    counts = words.groupBy(F.window("timestamp", width).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    return run_to_state(spark, counts, f"topic_words-{topic}", base, checkpoint).select(F.col("w.start").alias("window_start"), "word", "count")
 
 
-def _merge_sessions(items: list[tuple[int, int, int]], ttl: int) -> list[list[int]]:
-    """Merges sessions and single plays ``(first, last, n)`` whose gaps are at most ``ttl``."""
-    merged: list[list[int]] = []
-    for first, last, n in sorted(items):
-        if merged and first - merged[-1][1] <= ttl:
-            merged[-1][1] = max(merged[-1][1], last)
-            merged[-1][2] += n
-        else:
-            merged.append([first, last, n])
-    return merged
+SESSIONS = "first bigint, last bigint, plays bigint"
 
 
-def _session_updater(ttl: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        items = list(zip(*state.get)) if state.exists else []
-        for pdf in batches:
-            items += [(int(t), int(t), 1) for t in pdf["ts"]]
-        sessions = _merge_sessions(items, ttl)
-        state.update(tuple(list(x) for x in zip(*sessions)))
-        yield pd.DataFrame([(*key, *s) for s in sessions], columns=[f.name for f in SESSION_OUT.fields])
-
-    return update
+class IdleSessions(StatefulProcessor):
+    """Sessions of one key's plays, whose gaps are at most ``ttl`` seconds.
 
+    A timer lets the state of a key lapse when no play has come for ``keep`` seconds; its sessions
+    are then put out. A play that comes even later starts anew, and meets them when results are read.
+    """
 
-def play_sessions_stream(spark: SparkSession, base: str, ttl: int = 300, bucket_seconds: int = 86_400,
+    def __init__(self, ttl: int, keep: int):
+        self.ttl, self.keep = ttl, keep
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.sessions = handle.getListState("sessions", SESSIONS)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        known = np.array([tuple(s) for s in self.sessions.get()], np.int64).reshape(-1, 3)
+        times = np.concatenate([batch["ts"].to_numpy(np.int64) for batch in rows])
+        every = np.concatenate([known, np.stack([times, times, np.ones_like(times)], axis=1)])
+        every = every[np.argsort(every[:, 0], kind="stable")]
+        ends = np.maximum.accumulate(every[:, 1])
+        starts = np.flatnonzero(np.concatenate([[True], every[1:, 0] - ends[:-1] > self.ttl]))
+        merged = np.stack([every[starts, 0], np.maximum.reduceat(every[:, 1], starts), np.add.reduceat(every[:, 2], starts)], axis=1)
+        self.sessions.put([tuple(s) for s in merged.tolist()])
+        for timer in self.handle.listTimers():
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + 1000 * self.keep)
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        lapsed = pd.DataFrame([(*key, *s) for s in self.sessions.get()], columns=["user_id", "bucket", "first_ts", "last_ts", "plays"])
+        self.sessions.clear()
+        yield lapsed
+
+    def close(self) -> None:
+        pass
+
+
+def play_sessions_stream(spark: SparkSession, base: str, ttl: int = 300, bucket_seconds: int = 86_400, keep: int = 7 * 86_400,
                          checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
     """Idle-expiring play counters per user over plays read as a stream.
 
-    Streaming state holds the sessions of one user and day, so a busy user is many small groups;
-    plays arriving out of order merge into them, however late. Each batch writes the sessions of
-    the days it changed. The newest ones per user and day are joined across midnight at the end.
+    State holds the sessions of one user and day, so a busy user is many small groups, and lapses
+    ``keep`` seconds after the last play of that day came in. Plays count however late they arrive:
+    lapsed sessions and those still in the state are joined where they are at most ``ttl`` apart.
     """
     plays = stream_table(spark, base, "plays", PLAYS).where(F.col("ts").isNotNull())
-    by_day = plays.withColumn("bucket", F.floor(F.col("ts") / bucket_seconds))
-    sessions = by_day.groupBy("user_id", "bucket").applyInPandasWithState(
-        _session_updater(ttl), SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    default_checkpoint, default_sink = locations(spark, "play_sessions_stream", base)
-    sink = sink or default_sink
-    run_available(sessions, "append", checkpoint or default_checkpoint, sink)
-    rows = read_batches(spark, sink, SESSION_OUT)
-    if rows is None:
-        return spark.createDataFrame([], "user_id long, first_ts long, last_ts long, plays long")
-    latest = F.max("__batch").over(Window.partitionBy("user_id", "bucket"))
-    current = rows.withColumn("__latest", latest).where(F.col("__batch") == F.col("__latest"))
-    return music.chain_sessions(current.withColumn("ttl", F.lit(ttl))).select("user_id", "first_ts", "last_ts", "plays")
+    by_day = plays.select("user_id", "ts", F.floor(F.col("ts") / bucket_seconds).alias("bucket"))
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("user_id", "bucket", "first_ts", "last_ts", "plays")])
+    lapsing = by_day.groupBy("user_id", "bucket").transformWithStateInPandas(IdleSessions(ttl, keep), schema, "Append", "ProcessingTime")
+    default_checkpoint, default_sink = locations(spark, "idle_sessions", base)
+    checkpoint, sink = checkpoint or default_checkpoint, sink or default_sink
+    with stateful(spark):
+        run_available(lapsing, "append", checkpoint, sink)
+    lapsed = final_rows(spark, sink, schema, "append")
+    open_ = read_state(spark, checkpoint, stateVarName="sessions")
+    if open_ is not None:
+        lapsed = lapsed.unionByName(open_.select("key.*", F.col("list_element.first").alias("first_ts"), F.col("list_element.last").alias("last_ts"), "list_element.plays"))
+    return music.chain_sessions(music.merge_sessions(lapsed.withColumn("ttl", F.lit(ttl)))).select("user_id", "first_ts", "last_ts", "plays")
+
+
+# A visit ends when its client makes no request for longer than this.
+VISIT_GAP_SECONDS = 1800
+
+
+def site_visits(spark: SparkSession, base: str, checkpoint: str | None = None) -> DataFrame:
+    """Visits of the access log's clients over requests read as a stream.
+
+    Requests of one client within the same half hour always belong to one visit. So the state holds
+    a small summary per client and half hour, which late requests update, and only these summaries
+    are put together to visits.
+    """
+    requests = _requests(spark, base)
+    at = F.unix_seconds("ts")
+    parts = requests.groupBy("ip", "agent", F.floor(at / VISIT_GAP_SECONDS).alias("part"), "url").agg(
+        F.count("*").alias("requests"), F.sum(F.when(F.col("status") >= 400, 1).otherwise(0)).alias("errors"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    return logs_ops.visits(run_to_state(spark, parts, "site_visits", base, checkpoint), VISIT_GAP_SECONDS)
+
+
+def topic_archive(spark: SparkSession, base: str, checkpoint: str | None = None, out: str | None = None) -> DataFrame:
+    """Every record of all topics once, stored by topic and day, with the number of offsets missing
+    before it. Of copies of a record, the first by time, key and value counts."""
+    records = stream_table(spark, base, "topic_records", RAW_RECORDS)
+    copies = records.groupBy("topic", "partition", "offset").agg(F.min(F.struct(F.col("timestamp").cast("timestamp").alias("timestamp"), "key", "value")).alias("record"))
+    once = run_to_state(spark, copies, "topic_archive", base, checkpoint)
+    archive = keyed.with_lost_offsets(once.select("topic", "partition", "offset", "record.key", "record.value", "record.timestamp", F.to_date("record.timestamp").alias("day")))
+    path = out or session.fresh_path(spark, "topic-archive")
+    archive.hint("rebalance", "topic", "day").write.partitionBy("topic", "day").parquet(path)
+    return spark.read.schema(archive.schema).parquet(path).select(*archive.columns)
 
 
 def running_top_mutual_friends(spark: SparkSession, base: str, k: int = 50, max_files: int = 1,

@@ -8,7 +8,8 @@ add rows and nothing is deleted. The final answer is read back according to the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,3 +112,58 @@ def run_to_completion(spark: SparkSession, result: DataFrame, name: str, base: s
     run_available(result, mode, checkpoint, sink)
     schema = T.StructType(list(result.schema.fields))
     return final_rows(spark, sink, schema, mode, keys)
+
+
+# Keeps keyed state on the executors' disks instead of in their memory, and ends a run when the
+# input is drained: timers that are due later fire with the next data.
+_STATEFUL = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+@contextmanager
+def stateful(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk. The session's settings are put back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in _STATEFUL}
+    try:
+        for key, value in _STATEFUL.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def read_state(spark: SparkSession, checkpoint: str, **options: str) -> DataFrame | None:
+    """The state of a stream's last committed batch, ``(key, value, ...)``; None if it never had input.
+
+    Its size is that of the state, however many runs and batches led to it.
+    """
+    if not versions.children(spark, f"{checkpoint.rstrip('/')}/state"):
+        return None
+    return spark.read.format("statestore").options(**options).load(checkpoint)
+
+
+def run_to_state(spark: SparkSession, groups: DataFrame, name: str, base: str, checkpoint: str | None = None) -> DataFrame:
+    """Runs a streaming aggregation until the input is drained and returns all its groups, read from
+    the checkpoint. Batches write nothing else.
+
+    ``groups`` has the grouping columns first, then aggregates that are their own state (count, sum, min
+    and max), each kind once: the checkpoint names them by kind.
+    """
+    checkpoint = checkpoint or locations(spark, name, base)[0]
+    with stateful(spark):
+        query = groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    state = read_state(spark, checkpoint)
+    if state is None:
+        return spark.createDataFrame([], groups.schema)
+    columns = state.select("key.*", "value.*")
+    if len(columns.columns) != len(groups.columns) or len({*state.select("value.*").columns}) != len(state.select("value.*").columns):
+        raise ValueError(f"the aggregates of {name} can't be read from its state")
+    return columns.toDF(*[f"_{i}" for i in range(len(columns.columns))]).select(
+        *[F.col(f"_{i}").cast(field.dataType).alias(field.name) for i, field in enumerate(groups.schema)])

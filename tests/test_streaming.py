@@ -1,5 +1,6 @@
 """Streaming jobs: final results equal the batch results, and restarts count nothing twice."""
 
+import inspect
 import os
 
 import pytest
@@ -16,12 +17,18 @@ def _places(scratch, name):
     return {"checkpoint": os.path.join(scratch, f"{name}-ck"), "sink": os.path.join(scratch, f"{name}-out")}
 
 
+def _run(job, spark, base, places):
+    """Runs a job with those of ``places`` that it takes."""
+    function = getattr(jobs, job)
+    return function(spark, base, **{k: v for k, v in places.items() if k in inspect.signature(function).parameters})
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
 def test_receipts_total_equals_batch(spark, sf001, scratch):
-    got = jobs.receipts_running_total(spark, sf001, **_places(scratch, "r")).first()
+    got = _run("receipts_running_total", spark, sf001, _places(scratch, "r")).first()
     want = duck(sf001).execute("""
         SELECT count(*), sum(t) FROM (
           SELECT json_extract_string(line, '/_id/$oid') AS oid,
@@ -32,7 +39,7 @@ def test_receipts_total_equals_batch(spark, sf001, scratch):
 
 
 def test_windowed_word_count_equals_batch(spark, sf001, scratch):
-    got = _rows(jobs.windowed_word_count(spark, sf001, **_places(scratch, "w")))
+    got = _rows(_run("windowed_word_count", spark, sf001, _places(scratch, "w")))
     log = inputs.server_log(spark, sf001)
     words = log.select(F.window("ts", "10 seconds").start.alias("s"), F.explode(F.split("message", " ")).alias("w"))
     want = _rows(words.groupBy("s", "w").count())
@@ -40,14 +47,14 @@ def test_windowed_word_count_equals_batch(spark, sf001, scratch):
 
 
 def test_running_word_count_top_ten(spark, sf001, scratch):
-    got = [tuple(r) for r in jobs.running_word_count(spark, sf001, **_places(scratch, "c")).collect()]
+    got = [tuple(r) for r in _run("running_word_count", spark, sf001, _places(scratch, "c")).collect()]
     want = duck(sf001).execute(open("quarry/plans/sql/word_counts.sql").read().replace(
         "WHERE token <> ''", "WHERE token <> '' AND length(token) >= 4") + " LIMIT 10").fetchall()
     assert got == [tuple(r) for r in want]
 
 
 def test_rate_flags_stream_equals_batch(spark, odd, scratch):
-    got = _rows(jobs.request_rate_flags_stream(spark, odd, **_places(scratch, "f")))
+    got = _rows(_run("request_rate_flags_stream", spark, odd, _places(scratch, "f")))
     assert got == _rows(logs.request_rate_flags(spark, odd))
 
 
@@ -108,10 +115,10 @@ def test_word_count_restart_counts_each_line_once(spark, scratch):
     table = os.path.join(scratch, "articles.parquet")
     spark.createDataFrame([("1\tgamma gamma delta",)], "line string").write.parquet(f"{table}/a")
     places = _places(scratch, "rw")
-    assert _rows(jobs.running_word_count(spark, scratch, **places)) == [("delta", 1), ("gamma", 2)]
+    assert _rows(_run("running_word_count", spark, scratch, places)) == [("delta", 1), ("gamma", 2)]
     spark.createDataFrame([("2\tgamma epsilon",)], "line string").write.parquet(f"{table}/b")
-    assert _rows(jobs.running_word_count(spark, scratch, **places)) == [("delta", 1), ("epsilon", 1), ("gamma", 3)]
-    assert _rows(jobs.running_word_count(spark, scratch, **places)) == [("delta", 1), ("epsilon", 1), ("gamma", 3)]
+    assert _rows(_run("running_word_count", spark, scratch, places)) == [("delta", 1), ("epsilon", 1), ("gamma", 3)]
+    assert _rows(_run("running_word_count", spark, scratch, places)) == [("delta", 1), ("epsilon", 1), ("gamma", 3)]
 
 
 def test_running_mutual_friends_batches(spark, scratch):
@@ -135,21 +142,21 @@ def test_receipts_total_restart_ignores_late_copy(spark, scratch):
 
     spark.createDataFrame([doc("a", 5), doc("b", 7), ('{"_id":',)], "line string").write.parquet(f"{table}/1")
     places = _places(scratch, "rt")
-    first = jobs.receipts_running_total(spark, scratch, **places).first()
+    first = _run("receipts_running_total", spark, scratch, places).first()
     assert (first["documents"], first["total"]) == (2, 12)
     spark.createDataFrame([doc("a", 5), doc("c", 1)], "line string").write.parquet(f"{table}/2")
-    second = jobs.receipts_running_total(spark, scratch, **places).first()
+    second = _run("receipts_running_total", spark, scratch, places).first()
     assert (second["documents"], second["total"]) == (3, 13)
 
 
 @pytest.mark.parametrize("name,ordered", [("windowed_word_count", False), ("running_word_count", True),
                                           ("request_rate_flags_stream", False), ("play_sessions_stream", False),
-                                          ("receipts_running_total", False)])
+                                          ("receipts_running_total", False), ("site_visits", False), ("topic_archive", False)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_streams_match_reference_sql(spark, data_root, scratch, folder, name, ordered):
     from tests.oracle import assert_same
     base = f"{data_root}/{folder}"
-    assert_same(getattr(jobs, name)(spark, base, **_places(scratch, name)), base, name, ordered=ordered)
+    assert_same(_run(name, spark, base, _places(scratch, name)), base, name, ordered=ordered)
 
 
 def test_topic_word_count_stream_equals_batch(spark, scratch):
@@ -157,22 +164,23 @@ def test_topic_word_count_stream_equals_batch(spark, scratch):
 
     from quarry.operators import keyed
     table = os.path.join(scratch, "topic_records.parquet")
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = "key string, value string, topic string, partition long, offset long, timestamp timestamp_ntz"
     t0 = dt.datetime(2024, 1, 1)
-    first = [(None, b"a b a", "t", 0, 0, t0), (b"k", b"b", "t", 1, 0, t0 + dt.timedelta(seconds=12))]
-    second = [(None, b"a", "t", 0, 1, t0 + dt.timedelta(seconds=3))]
+    first = [(None, "a b a", "messages", 0, 0, t0), ("k", "b", "messages", 1, 0, t0 + dt.timedelta(seconds=12)), ("k", "c", "other", 1, 0, t0)]
+    second = [(None, "a", "messages", 0, 1, t0 + dt.timedelta(seconds=3))]
     spark.createDataFrame(first, schema).write.parquet(f"{table}/1")
     places = _places(scratch, "tw")
-    jobs.topic_word_count_stream(spark, scratch, **places)
+    _run("topic_word_count_stream", spark, scratch, places)
     spark.createDataFrame(second, schema).write.parquet(f"{table}/2")
-    got = _rows(jobs.topic_word_count_stream(spark, scratch, **places))
-    want = _rows(keyed.topic_word_count(spark.createDataFrame(first + second, schema)))
+    got = _rows(_run("topic_word_count_stream", spark, scratch, places))
+    want = _rows(keyed.topic_word_count(spark.createDataFrame(first[:2] + second, schema)))
     assert got == want == [(t0, "a", 3), (t0, "b", 1), (t0 + dt.timedelta(seconds=10), "b", 1)]
 
 
 @pytest.mark.parametrize("table, job", [
     ("log_lines", "windowed_word_count"), ("log_lines", "request_rate_flags_stream"),
-    ("plays", "play_sessions_stream"), ("receipts_json", "receipts_running_total")])
+    ("plays", "play_sessions_stream"), ("receipts_json", "receipts_running_total"), ("log_lines", "site_visits"),
+    ("topic_records", "topic_archive")])
 def test_late_deliveries_count(spark, odd, scratch, table, job):
     rows = spark.read.parquet(f"{odd}/{table}.parquet").withColumn("place", F.monotonically_increasing_id())
     half = rows.count() // 2
@@ -183,7 +191,29 @@ def test_late_deliveries_count(spark, odd, scratch, table, job):
     places = _places(scratch, job)
     for i, part in enumerate(parts):
         part.write.parquet(f"{scratch}/late/{table}.parquet/{i}")
-        got = _rows(getattr(jobs, job)(spark, f"{scratch}/late", **places))
+        got = _rows(_run(job, spark, f"{scratch}/late", places))
     parts[0].unionByName(parts[1]).write.parquet(f"{scratch}/whole/{table}.parquet/0")
-    want = _rows(getattr(jobs, job)(spark, f"{scratch}/whole", **_places(scratch, f"{job}-whole")))
+    want = _rows(_run(job, spark, f"{scratch}/whole", _places(scratch, f"{job}-whole")))
     assert got == want and got
+
+
+def test_lapsed_state_still_meets_late_plays(spark, scratch):
+    table = os.path.join(scratch, "plays.parquet")
+    schema = "user_id long, artist_id long, track_id long, ts long"
+    places = _places(scratch, "lapse")
+    deliveries = [[(1, 5, 1, 1000), (1, 5, 1, 1600)], [(2, 5, 1, 50)], [(1, 5, 2, 1300), (1, 5, 2, 1000)]]
+    for i, plays in enumerate(deliveries):
+        spark.createDataFrame(plays, schema).write.parquet(f"{table}/{i}")
+        got = _rows(jobs.play_sessions_stream(spark, scratch, keep=0, **places))
+    # Each session left the state at once, before the play that joins them came.
+    assert spark.read.format("statestore").option("stateVarName", "sessions").load(places["checkpoint"]).count() == 0
+    assert got == [(1, 1000, 1600, 4), (2, 50, 50, 1)]
+
+
+def test_results_do_not_grow_with_the_number_of_runs(spark, scratch):
+    table = os.path.join(scratch, "articles.parquet")
+    for i in range(3):
+        spark.createDataFrame([(f"{i}\tgamma delta",)], "line string").write.parquet(f"{table}/{i}")
+        got = jobs.running_word_count(spark, scratch, checkpoint=f"{scratch}/state")
+    assert _rows(got) == [("delta", 3), ("gamma", 3)]
+    assert spark.read.format("statestore").load(f"{scratch}/state").count() == 2
