@@ -50,36 +50,43 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-# Any odd multiplier has an inverse modulo 2**64; one that leaves 3 modulo 8 mixes best here.
-_MULTIPLIER = 0x9E3779B97F4A7C13
-_BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64))
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+# Spans are hashed as polynomials of their bytes modulo this prime, at two points. Modulo a power of
+# two, text could be crafted whose hashes agree at any point.
+_PRIME = (1 << 31) - 1
+_POINTS = 1_187_659_037, 1_913_264_831
+_powers: dict[int, np.ndarray] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) < n:
-        size = 1 << int(n).bit_length()
-        tables = []
-        for m in (_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64)):
-            steps = np.full(size, m, np.uint64)
-            steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        _powers = tables[0], tables[1]
-    return _powers
+def _folded(x: np.ndarray) -> np.ndarray:
+    """A number below 2**33 that leaves the same remainder, for ``x`` below 2**64."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+
+
+def _power_table(point: int, n: int) -> np.ndarray:
+    table = _powers.get(point, np.ones(1, np.uint64))
+    while len(table) < n:
+        table = np.concatenate((table, table * np.uint64(pow(point, len(table), _PRIME)) % np.uint64(_PRIME)))
+    _powers[point] = table
+    return table
 
 
 class SpanHashes:
-    """64-bit hashes of any spans of a byte array after one pass over it. Equal bytes give equal
-    hashes wherever they stand."""
+    """62-bit hashes of any spans of a byte array after one pass over it, spread over 64 bits. Equal
+    bytes give equal hashes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        up, self._down = _power_tables(len(data) + 1)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=self._sums[1:])
+        codes, self._sums = data.astype(np.uint64) + np.uint64(1), []
+        for point in _POINTS:
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_folded(codes * _power_table(point, len(data))[: len(data)]), out=sums[1:])
+            self._sums.append(sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix64((self._sums[ends] - self._sums[starts]) * self._down[starts])
+        parts = []
+        for point, sums in zip(_POINTS, self._sums):
+            back = _power_table(pow(point, -1, _PRIME), len(sums))[starts]
+            parts.append((sums[ends] - sums[starts]) % np.uint64(_PRIME) * back % np.uint64(_PRIME))
+        return mix64(parts[0] << np.uint64(31) | parts[1])
 
 
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

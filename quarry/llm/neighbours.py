@@ -157,11 +157,11 @@ def _distance(a: Column, b: Column) -> Column:
     return F.arrow_udf(between, "double")(a, b)
 
 
-def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int, starts: int, max_steps: int) -> DataFrame:
+def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int, starts: int) -> DataFrame:
     """``(query_id, node, score)``: the ``width`` nearest nodes each of ``queries(query_id, target)`` meets.
 
     A query sets out from the nearest of ``starts`` nodes chosen by hash, and from its own vector
-    if the graph has it.
+    if the graph has it, and goes on until it has visited the neighbours of all nodes it keeps.
     """
     links = _stored(graph.select("node", "near").unionByName(graph.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct(), "links")
     entries = nodes.orderBy(F.xxhash64("node"), "node").limit(starts)
@@ -169,7 +169,7 @@ def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int, st
     own = queries.join(nodes, queries["target"] == nodes["vector"]).select("query_id", "node", F.lit(0.0).alias("score"))
     nearest = lambda df, n: top_n_per_key(df, ["query_id"], [F.col("score"), F.col("node")], n)
     known = nearest(measured, 8).unionByName(own).distinct().withColumn("visited", F.lit(False))
-    for _ in range(max_steps):
+    while True:
         known = _stored(known, "walk")
         leaving = known.where(~F.col("visited"))
         if leaving.isEmpty():
@@ -181,7 +181,7 @@ def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int, st
     return known.select("query_id", "node", "score")
 
 
-def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, links: int = 28, width: int = 200, starts: int = 256, max_steps: int = 12,
+def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, links: int = 28, width: int = 200, starts: int = 256,
                        id_col: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` rows found nearest to each query row.
 
@@ -194,7 +194,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, links: in
     nodes = _stored(usable.groupBy("vector").agg(F.min("vec_id").alias("node")).select("node", "vector"), "nodes")
     members = _stored(top_n_per_key(usable.join(nodes, "vector").select("node", "vec_id"), ["node"], [F.col("vec_id")], k + 1), "members")
     queries = _stored(usable.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("target")), "queries")
-    found = _walk(queries, nodes, build_graph(nodes, links), max(width, k + 1), starts, max_steps)
+    found = _walk(queries, nodes, build_graph(nodes, links), max(width, k + 1), starts)
     rows = found.join(members, "node").where("vec_id != query_id")
     ranked = top_n_per_key(rows, ["query_id"], [F.col("score"), F.col("vec_id")], k, "rank")
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

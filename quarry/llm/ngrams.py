@@ -78,12 +78,13 @@ def class_counts(docs: DataFrame, pairs: bool, fold_case: bool, least: int) -> n
 
 
 def sample(docs: DataFrame, rows: int, total: int) -> DataFrame:
-    """About ``rows`` of the ``total`` documents, chosen by a hash of their text."""
-    return docs.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < int(min(1.0, rows / max(total, 1)) * (1 << 30)))
+    """About ``rows`` of the ``total`` documents ``docs(key, text)``, chosen by a hash of key and text, so
+    that copies under different keys are chosen one by one."""
+    return docs.where(F.pmod(F.xxhash64("key", "text", F.lit("sample")), F.lit(1 << 30)) < int(min(1.0, rows / max(total, 1)) * (1 << 30)))
 
 
 def collect_rows(docs: DataFrame, pairs: bool, fold_case: bool, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of all ``docs(text, label)`` in a row, where each document ends, and the labels.
+    """Buckets of all ``docs(key, text, label)`` in a row, where each document ends, and the labels.
 
     Only buckets where ``known`` is true are kept. For samples of bounded size.
     """
@@ -95,7 +96,7 @@ def collect_rows(docs: DataFrame, pairs: bool, fold_case: bool, known: np.ndarra
         ends = np.concatenate(([0], np.cumsum(keep)))[ends]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[keep].astype(np.int32)))
 
-    table = docs.select("label", F.arrow_udf(of_texts, "array<int>")("text").alias("found"), F.xxhash64("text").alias("place")).toArrow()
+    table = docs.select("label", F.arrow_udf(of_texts, "array<int>")("text").alias("found"), F.xxhash64("key", "text").alias("place")).toArrow()
     table = table.sort_by("place").combine_chunks()
     if not len(table):
         return np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0)

@@ -78,13 +78,13 @@ def fit_sigmoid(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tup
     return max(float(w[0]), 1e-3), float(w[1])
 
 
-def fit(labelled: DataFrame, max_rows: int = 10_000, cost: float = 1.0) -> Model:
-    """Fits the classifier to ``labelled(text, label)`` with labels 0 and 1; null labels are left out.
+def fit(labelled: DataFrame, max_rows: int = 10_000, cost: float = 1.0, id_col: str = "doc_id") -> Model:
+    """Fits the classifier to ``labelled(doc_id, text, label)`` with labels 0 and 1; null labels are left out.
 
     N-gram counts cover all rows. The linear model is fitted to a sample of about ``max_rows``
     rows, a quarter of it kept for the probabilities. Without rows, every score is 0.5.
     """
-    labelled = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
+    labelled = labelled.where("label is not null").select(F.col(id_col).alias("key"), "text", F.col("label").cast("int").alias("label"))
     counts = ngrams.class_counts(labelled, pairs=True, fold_case=False, least=3)
     ratios = log_count_ratios(counts)
     total = labelled.count()

@@ -75,7 +75,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = labels.where("toxic = 1").select("doc_id", F.lit(1).alias("label"))
-    texts = docs.where(~held_out).join(bounded_broadcast(confirmed), "doc_id", "left").select("text", F.coalesce("label", F.lit(0)).alias("label"))
+    texts = docs.where(~held_out).join(bounded_broadcast(confirmed), "doc_id", "left").select("doc_id", "text", F.coalesce("label", F.lit(0)).alias("label"))
     return _scored(toxicity.score(docs, toxicity.fit(texts, prior)), held_out)
 
 

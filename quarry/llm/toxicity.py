@@ -69,8 +69,8 @@ def fit_non_negative(found: np.ndarray, values: np.ndarray, ends: np.ndarray, to
     return weights[:-1], float(weights[-1])
 
 
-def fit(texts: DataFrame, prior: float, max_rows: int = 20_000) -> Model:
-    """Fits the classifier to ``texts(text, label)``: label 1 for confirmed toxic texts, 0 for
+def fit(texts: DataFrame, prior: float, max_rows: int = 20_000, id_col: str = "doc_id") -> Model:
+    """Fits the classifier to ``texts(doc_id, text, label)``: label 1 for confirmed toxic texts, 0 for
     unlabelled ones. ``prior`` is the share of toxic texts among all of them, so the confirmed ones
     count as unlabelled texts too.
 
@@ -78,7 +78,7 @@ def fit(texts: DataFrame, prior: float, max_rows: int = 20_000) -> Model:
     kind. Without toxic texts, every score is the prior.
     """
     prior = float(np.clip(prior, 1e-3, 0.5))
-    texts = texts.select("text", F.col("label").cast("int").alias("label"))
+    texts = texts.select(F.col(id_col).alias("key"), "text", F.col("label").cast("int").alias("label"))
     sizes = dict(map(tuple, texts.groupBy("label").count().collect()))
     n_all, n_toxic = sum(sizes.values()), sizes.get(1, 0)
     blank = Model(np.zeros(ngrams.BUCKETS, np.float32), float(np.log(prior / (1 - prior))))

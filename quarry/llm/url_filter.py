@@ -1,7 +1,7 @@
 """Judges urls by host and path rules, and the rest by what rules say of urls like them.
 
 The paths of each host form a tree of templates. Segments that vary, such as numbers, become
-wildcards, and branches that look alike are merged. A template is rejected when, of its urls
+wildcards, and branches that look alike are merged. A branch without known verdicts is merged with none. A template is rejected when, of its urls
 with a known verdict, a large enough share is blocked; the share is smoothed towards one half,
 so a few urls decide nothing and a template without any is allowed.
 """
@@ -21,6 +21,9 @@ from quarry import session
 DEPTH = 4
 # A parent with so many different segments, each with few urls, has a variable segment there.
 VARIED_SEGMENTS, FEW_URLS = 20, 3
+# Shares of two groups differ by more than chance if the square of their gap, in standard errors, is
+# over this (19 times in 20).
+_CHANCE = 3.84
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ def _blocked_share(weight: float) -> Column:
     return (F.col("blocked") + 0.5 * weight) / (F.col("judged") + weight)
 
 
-def _descend(shapes: DataFrame, depth: int, weight: float) -> DataFrame:
+def _descend(shapes: DataFrame, depth: int) -> DataFrame:
     """Adds one level to every template: its segment there, a wildcard, or the name of the group
     of like branches that the segment belongs to."""
     last = F.array_join(F.slice("segments", depth + 1, F.greatest(F.size("segments"), F.lit(1))), "/")
@@ -78,14 +81,19 @@ def _descend(shapes: DataFrame, depth: int, weight: float) -> DataFrame:
         F.max_by("next", F.struct("urls", "next")).alias("next"))
     parents = branches.groupBy("host", "template").agg((
         (F.count("*") >= VARIED_SEGMENTS) & (F.sum("urls") < FEW_URLS * F.count("*"))).alias("varied"))
-    # Branches are alike if most of their urls go on in the same way and, at the precision that
-    # their numbers allow, the same share of them is blocked.
-    profile = F.struct("next", F.round(_blocked_share(weight) * 5).alias("fifths"))
-    profiled = branches.join(parents, ["host", "template"]).withColumn("profile", profile)
-    groups = profiled.where(~F.col("varied")).groupBy("host", "template", "profile").agg(
-        F.min("segment").alias("first"), F.count("*").alias("members"))
-    named = profiled.join(groups, ["host", "template", "profile"], "left").select(
-        "host", "template", "segment", F.when(F.col("varied"), "*").when(F.col("members") > 1, F.concat("first", F.lit("|...")))
+    # Branches with urls of known verdict are alike if most of their urls go on in the same way, most
+    # verdicts agree, and the blocked share differs from that of the others no more than chance allows.
+    judged = branches.where("judged > 0").join(parents.where("not varied"), ["host", "template"]).withColumn("side", 2 * F.col("blocked") > F.col("judged"))
+    alike = ["host", "template", "next", "side"]
+    pools = judged.groupBy(*alike).agg(F.sum("judged").alias("all_judged"), F.sum("blocked").alias("all_blocked"))
+    others, share = F.col("all_judged") - F.col("judged"), F.col("all_blocked") / F.col("all_judged")
+    gap = F.col("blocked") / F.col("judged") - (F.col("all_blocked") - F.col("blocked")) / F.greatest(others, F.lit(1))
+    chance = share * (1 - share) * (1 / F.col("judged") + 1 / F.greatest(others, F.lit(1)))
+    like = judged.join(pools, alike).where((others > 0) & (gap * gap <= _CHANCE * chance + 1e-12))
+    groups = like.groupBy(*alike).agg(F.min("segment").alias("first"), F.count("*").alias("members"))
+    merged = like.join(groups.where("members > 1"), alike).select("host", "template", "segment", "first")
+    named = branches.join(parents, ["host", "template"]).join(merged, ["host", "template", "segment"], "left").select(
+        "host", "template", "segment", F.when(F.col("varied"), "*").when(F.col("first").isNotNull(), F.concat("first", F.lit("|...")))
         .otherwise(F.col("segment")).alias("branch"))
     return here.join(named, ["host", "template", "segment"]).select(
         "host", "shape", "segments", "urls", "judged", "blocked", F.concat_ws("/", "template", "branch").alias("template"))
@@ -102,7 +110,7 @@ def template_verdicts(urls: DataFrame, least_purity: float = 0.7, weight: float
         F.count("*").alias("urls"), F.count("verdict").alias("judged"), F.count_if(F.col("verdict") == "block").alias("blocked"))
     shapes = _stored(shapes.select("*", F.split(F.regexp_replace("shape", "^/", ""), "/").alias("segments"), F.lit("").alias("template")), "url-shapes")
     for depth in range(DEPTH):
-        shapes = _stored(_descend(shapes, depth, weight), "url-templates")
+        shapes = _stored(_descend(shapes, depth), "url-templates")
     totals = shapes.groupBy("host", "template").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"))
     purity = totals.select("host", "template", _blocked_share(weight).alias("purity"))
     return shapes.select("host", "shape", "template").join(purity, ["host", "template"]).withColumn(

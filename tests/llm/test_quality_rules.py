@@ -27,6 +27,15 @@ def test_measurements_match_a_direct_count(spark):
         assert tuple(r)[2:] == direct(r["text"]), r["doc_id"]
 
 
+def test_different_lines_stay_different(spark):
+    # A sequence and its complement, for which polynomial hashes modulo a power of two agree at any point.
+    line = "".join("ab"[n.bit_count() % 2] for n in range(1024))
+    other = line.translate(str.maketrans("ab", "ba"))
+    texts = [f"{line}\n{other}", " ".join([line, "x", "y", other, "x", "y"]), f"{line}\n{line}"]
+    got = quality_rules.ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").select("measures.*").collect()
+    assert [(r["n_dup_lines"], r["n_repeat_words"]) for r in got] == [(0, 0), (0, 0), (1, 0)]
+
+
 def test_policy_and_ablation_agree_with_the_rows(spark):
     ledger = quality_rules.ledger(spark.createDataFrame(rows.documents(), rows.SCHEMA)).cache()
     kept = ledger.where(quality_rules.passes("standard-1")).count()
