@@ -133,6 +133,15 @@ def topic_word_count_stream(spark: SparkSession, base: str, topic: str = "messag
 SESSIONS = "first bigint, last bigint, plays bigint"
 
 
+def _merge_sessions(known: np.ndarray, times: np.ndarray, ttl: int) -> np.ndarray:
+    """Sessions, rows of first time, last time and plays, from known ones and the times of further plays."""
+    every = np.concatenate([known, np.stack([times, times, np.ones_like(times)], axis=1)])
+    every = every[np.argsort(every[:, 0], kind="stable")]
+    ends = np.maximum.accumulate(every[:, 1])
+    starts = np.flatnonzero(np.concatenate([[True], every[1:, 0] - ends[:-1] > ttl]))
+    return np.stack([every[starts, 0], np.maximum.reduceat(every[:, 1], starts), np.add.reduceat(every[:, 2], starts)], axis=1)
+
+
 class IdleSessions(StatefulProcessor):
     """Sessions of one key's plays, whose gaps are at most ``ttl`` seconds.
 
@@ -150,12 +159,7 @@ class IdleSessions(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         known = np.array([tuple(s) for s in self.sessions.get()], np.int64).reshape(-1, 3)
         times = np.concatenate([batch["ts"].to_numpy(np.int64) for batch in rows])
-        every = np.concatenate([known, np.stack([times, times, np.ones_like(times)], axis=1)])
-        every = every[np.argsort(every[:, 0], kind="stable")]
-        ends = np.maximum.accumulate(every[:, 1])
-        starts = np.flatnonzero(np.concatenate([[True], every[1:, 0] - ends[:-1] > self.ttl]))
-        merged = np.stack([every[starts, 0], np.maximum.reduceat(every[:, 1], starts), np.add.reduceat(every[:, 2], starts)], axis=1)
-        self.sessions.put([tuple(s) for s in merged.tolist()])
+        self.sessions.put([tuple(s) for s in _merge_sessions(known, times, self.ttl).tolist()])
         for timer in self.handle.listTimers():
             self.handle.deleteTimer(timer)
         self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + 1000 * self.keep)

@@ -1,5 +1,6 @@
 """The per-user session merge used by the play-session stream, against a direct computation."""
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -24,7 +25,7 @@ def test_batches_in_any_order_give_the_direct_sessions(times, ttl, rnd):
     rnd.shuffle(shuffled)
     cut = sorted(rnd.sample(range(len(shuffled) + 1), k=min(3, len(shuffled) + 1)))
     batches = [shuffled[a:b] for a, b in zip([0] + cut, cut + [len(shuffled)])]
-    state = []
-    for batch in batches:
-        state = _merge_sessions([tuple(s) for s in state] + [(t, t, 1) for t in batch], ttl)
-    assert state == _direct(times, ttl)
+    state = np.zeros((0, 3), np.int64)
+    for batch in filter(None, batches):
+        state = _merge_sessions(state, np.array(batch, np.int64), ttl)
+    assert state.tolist() == _direct(times, ttl)
