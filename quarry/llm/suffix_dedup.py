@@ -6,8 +6,9 @@ so a text falls into short pieces, one per anchor, and equal strings lie in piec
 anchors. Pieces whose anchor occurs once hold nothing repeated, and equal pieces are repeated as a
 whole. Only the different pieces of a common anchor are left to compare: they go to one shard,
 whose suffixes are sorted. A passage that goes on differently in each text gives its last anchors
-as many different pieces as there are texts. Such an anchor has no shard: its strings are counted
-one by one, by hash, which spreads them over all tasks.
+as many different pieces as there are texts. Such pieces are split again by wider anchors, which
+reach further into what differs, until every anchor fits a shard. An anchor as wide as the strings
+has only one piece, so this always ends.
 """
 
 from __future__ import annotations
@@ -17,18 +18,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry import session
 from quarry.llm import flat
 from quarry.llm.suffix_sort import sorted_suffixes
+from quarry.sources.sinks import stored
 
 _ANCHOR = 64
 # A shard takes whole anchors until it has so many bytes.
 SHARD_BYTES = 1 << 21
-# Sorting takes over 30 bytes of memory per byte of a shard, so an anchor whose pieces have more
-# bytes than this isn't sorted.
+# Sorting takes over 30 bytes of memory per byte of a shard, so an anchor whose different pieces
+# have more bytes than this is split by wider anchors first.
 ANCHOR_BYTES = 1 << 22
 _PIECE = "struct<start:bigint,size:int,anchor:bigint,content:bigint>"
 
@@ -52,16 +53,17 @@ def _strings(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return of_text, np.arange(len(of_text)) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[of_text]
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text, start in it, number of strings, anchor and content hash of every piece of a block."""
+def _pieces(data: np.ndarray, offsets: np.ndarray, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """Text, start in it, number of strings, anchor and content hash of every piece of a block, for
+    anchors of ``width`` bytes."""
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashes = flat.SpanHashes(data)
-    places = np.arange(len(data) - _ANCHOR + 1)
-    anchors = hashes(places, places + _ANCHOR)
+    places = np.arange(len(data) - width + 1)
+    anchors = hashes(places, places + width)
     # The place in the low bits settles ties for the first one, the same way in equal strings.
     bits = np.uint64(int(len(data)).bit_length())
-    smallest = _sliding_minimum(anchors >> bits << bits | places.astype(np.uint64), length - _ANCHOR + 1)
+    smallest = _sliding_minimum(anchors >> bits << bits | places.astype(np.uint64), length - width + 1)
     places = (smallest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     of_text, starts = _strings(offsets, length)
     places = places[starts]
@@ -71,11 +73,11 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return of_text[first], begin - offsets[of_text[first]], sizes, anchors[places[first]], hashes(begin, begin + sizes + length - 1)
 
 
-def _find_pieces(length: int):
+def _find_pieces(length: int, width: int):
     def of_texts(texts: pa.Array) -> pa.Array:
         found, counts = [], [np.zeros(1, np.int64)]
         for data, offsets in flat.blocks(texts):
-            of_text, *rest = _pieces(data, offsets, length)
+            of_text, *rest = _pieces(data, offsets, length, width)
             found.append(rest)
             counts.append(np.bincount(of_text, minlength=len(offsets) - 1))
         start, size, anchor, content = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 4
@@ -92,16 +94,6 @@ def _cut(texts: pa.Array, pieces: pa.Array, length: int) -> pa.Array:
     return pa.array(cut, pa.list_(pa.binary()))
 
 
-def _string_hashes(pieces: pa.Array, length: int) -> pa.Array:
-    """The hash of every string of each piece, in order."""
-    found, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-    for data, offsets in flat.blocks(pieces):
-        of_piece, starts = _strings(offsets, length)
-        found.append(flat.SpanHashes(data)(starts, starts + length))
-        counts.append(np.bincount(of_piece, minlength=len(offsets) - 1))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
-
-
 def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Sorts pieces, which come in order of their anchors, in shards of whole anchors. Only the
     pieces of one shard and one batch are held."""
@@ -150,8 +142,8 @@ def _sort_shard(table: pa.RecordBatch, length: int) -> pa.RecordBatch:
         edges = np.concatenate(([0], edges))
     first, last = edges[::2], edges[1::2]
     owner = np.searchsorted(ends, first, "right")
-    return pa.record_batch([table["anchor"].take(pa.array(owner)), table["content"].take(pa.array(owner)),
-                            pa.array(first - begins[owner]), pa.array(last - begins[owner])], names=["anchor", "content", "first", "last"])
+    return pa.record_batch([table["content"].take(pa.array(owner)), pa.array(first - begins[owner]), pa.array(last - begins[owner])],
+                           names=["content", "first", "last"])
 
 
 def _remove(texts: pa.Array, ranges: pa.Array, length: int) -> pa.Array:
@@ -174,16 +166,39 @@ def _remove(texts: pa.Array, ranges: pa.Array, length: int) -> pa.Array:
     return pa.StructArray.from_arrays(columns, names=["kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
-    """Marks the strings that ``pieces(anchor, content, bytes)`` hold more than once, as ranges of
-    their starts."""
-    hashes = F.arrow_udf(lambda some: _string_hashes(some, length), "array<bigint>")
-    strings = pieces.select("anchor", "content", F.posexplode(hashes("bytes")).alias("at", "string"))
-    repeated = strings.join(strings.groupBy("string").count().where("count > 1"), "string", "left_semi")
-    # Neighbouring starts differ from their place in the list by the same number.
-    place = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("at"))
-    return (repeated.select("anchor", "content", "at", (F.col("at") - place).alias("run")).groupBy("anchor", "content", "run")
-            .agg(F.min("at").cast("bigint").alias("first"), (F.max("at") + 1).cast("bigint").alias("last")).drop("run"))
+def _repeated(texts: DataFrame, length: int, width: int = _ANCHOR) -> DataFrame:
+    """``(row, first, last)``: ranges of the starts of strings that start anywhere else too, in
+    ``texts(row, text)``."""
+    pieces = stored(texts.select("row", F.explode(_find_pieces(length, width)("text")).alias("p")).select("row", "p.*"), "pieces")
+    anchors = pieces.groupBy("anchor").agg(
+        F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed")).where("times > 1")
+    shared = stored(pieces.join(anchors.drop("times"), "anchor"), "shared-pieces")
+    mixed = shared.where("mixed")
+
+    # One piece of each content stands for all its copies.
+    contents = stored(mixed.groupBy("anchor", "content").agg(
+        F.count("*").alias("times"), F.min(F.struct("row", "start", "size")).alias("at")), "different-pieces")
+    large = contents.groupBy("anchor").agg(F.sum(F.col("at.size") + length - 1).alias("bytes")).where(F.col("bytes") > ANCHOR_BYTES)
+    cut = F.arrow_udf(lambda texts, some: _cut(texts, some, length), "array<binary>")
+
+    def with_bytes(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("at.row").agg(F.collect_list(F.struct("at.start", "at.size", "anchor", "content")).alias("pieces"))
+        return (texts.join(wanted, "row").dropDuplicates(["row"])
+                .select(F.explode(F.arrays_zip("pieces", cut("text", "pieces").alias("bytes"))).alias("p"))
+                .select("p.pieces.anchor", "p.pieces.content", "p.bytes"))
+
+    shards = with_bytes(contents.join(large, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
+    compared = stored(shards.mapInArrow(lambda batches: _sort_shards(batches, length), "content bigint, first bigint, last bigint"),
+                      "repeated-ranges")
+    if not large.isEmpty():
+        parts = with_bytes(contents.join(large, "anchor", "left_semi")).select(F.col("content").alias("row"), F.col("bytes").alias("text"))
+        split = _repeated(stored(parts, "large-anchors"), length, (width + length + 1) // 2)
+        compared = compared.unionByName(stored(split.withColumnRenamed("row", "content"), "repeated-ranges"))
+
+    start, end = F.col("start"), F.col("start") + F.col("size")
+    whole = shared.where("NOT mixed").unionByName(mixed.join(contents.where("times > 1"), ["anchor", "content"], "left_semi"))
+    return whole.select("row", start.alias("first"), end.alias("last")).unionByName(
+        mixed.join(compared, "content").select("row", (start + F.col("first")).alias("first"), (start + F.col("last")).alias("last")))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -196,46 +211,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, text: str = "tex
     """
     if length < 2 * _ANCHOR:
         raise ValueError(f"length must be at least {2 * _ANCHOR}")
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(id_col, text).alias("row"))
-    path = session.fresh_path(spark, "pieces")
-    rows.select("row", F.explode(_find_pieces(length)("text")).alias("p")).select("row", "p.*").write.parquet(path)
-    pieces = spark.read.parquet(path)
-    anchors = pieces.groupBy("anchor").agg(
-        F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed"),
-        (F.sum(F.col("size") + length - 1) > ANCHOR_BYTES).alias("large")).where("times > 1")
-    path = session.fresh_path(spark, "shared-pieces")
-    pieces.join(anchors.drop("times"), "anchor").write.parquet(path)
-    shared = spark.read.parquet(path)
-
-    # One piece of each content stands for all its copies.
-    contents = shared.where("mixed").groupBy("anchor", "content", "large").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "start", "size")).alias("at"))
-    cut = F.arrow_udf(lambda texts, some: _cut(texts, some, length), "array<binary>")
-
-    def with_bytes(some: DataFrame) -> DataFrame:
-        wanted = some.groupBy("at.row").agg(F.collect_list(F.struct("at.start", "at.size", "anchor", "content")).alias("pieces"))
-        return (rows.select("row", "text").join(wanted, "row").dropDuplicates(["row"])
-                .select(F.explode(F.arrays_zip("pieces", cut("text", "pieces").alias("bytes"))).alias("p"))
-                .select("p.pieces.anchor", "p.pieces.content", "p.bytes"))
-
-    ranges = "anchor bigint, content bigint, first bigint, last bigint"
-    paths = [session.fresh_path(spark, "repeated-ranges")]
-    shards = with_bytes(contents.where("NOT large")).repartition("anchor").sortWithinPartitions("anchor")
-    shards.mapInArrow(lambda batches: _sort_shards(batches, length), ranges).write.parquet(paths[0])
-    if not shared.where("mixed AND large").isEmpty():
-        path = session.fresh_path(spark, "large-anchors")
-        with_bytes(contents.where("large")).write.parquet(path)
-        paths.append(session.fresh_path(spark, "repeated-ranges"))
-        _count_strings(spark.read.parquet(path), length).write.parquet(paths[1])
-    compared = spark.read.schema(ranges).parquet(*paths)
-
-    start, end = F.col("start"), F.col("start") + F.col("size")
-    mixed = shared.where("mixed")
-    equal = shared.where("NOT mixed").select("row", start.alias("first"), end.alias("last"))
-    copies = mixed.join(contents.where("times > 1"), ["anchor", "content"], "left_semi").select("row", start.alias("first"), end.alias("last"))
-    parts = mixed.join(compared, ["anchor", "content"]).select(
-        "row", (start + F.col("first")).alias("first"), (start + F.col("last")).alias("last"))
-    found = equal.unionByName(copies).unionByName(parts).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    found = _repeated(rows.select("row", "text"), length).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     remove = F.arrow_udf(lambda texts, found: _remove(texts, found, length), "struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
     return rows.join(found, "row", "left").select("doc_id", remove("text", "ranges").alias("r")).select("doc_id", "r.*")

@@ -18,7 +18,7 @@ from quarry.llm import flat
 
 # Positions that one queue holds in memory; more wait in a nameless file, which the system
 # deletes with the process.
-HELD = 1 << 23
+HELD = 1 << 20
 
 
 class SymbolQueue:

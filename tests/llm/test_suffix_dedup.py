@@ -36,8 +36,10 @@ def test_matches_a_direct_search(spark, length):
     assert Counter((r["doc_id"], bytes(r["kept"]), *tuple(r)[2:]) for r in got) == want
 
 
-def test_passage_that_goes_on_differently_in_each_text(spark, monkeypatch):
-    most, sort_shards = 20_000, suffix_dedup._sort_shards
+# With 300 bytes no anchor may keep two different pieces, so anchors grow as wide as the strings.
+@pytest.mark.parametrize("most, n_texts", [(20_000, 150), (300, 12)])
+def test_passage_that_goes_on_differently_in_each_text(spark, monkeypatch, most, n_texts):
+    sort_shards = suffix_dedup._sort_shards
 
     def checked(batches, length):
         sizes, batches = Counter(), list(batches)
@@ -47,11 +49,11 @@ def test_passage_that_goes_on_differently_in_each_text(spark, monkeypatch):
         assert max(sizes.values(), default=0) <= most
         yield from sort_shards(iter(batches), length)
 
-    monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", most, raising=False)
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", most)
     monkeypatch.setattr(suffix_dedup, "_sort_shards", checked)
     rng = random.Random(4)
     passage = rows.text(rng, 120)
-    texts = [rows.text(rng, 20) + passage + rows.text(rng, 60) for _ in range(150)]
+    texts = [rows.text(rng, 20) + passage + rows.text(rng, 60) for _ in range(n_texts)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = sorted((r["doc_id"], bytes(r["kept"]), *tuple(r)[2:]) for r in suffix_dedup.remove_repeated_strings(docs).collect())
     assert got == [(i, *x) for i, x in enumerate(direct(texts, 200))]
