@@ -18,7 +18,7 @@ def ingest_forum_posts(spark: SparkSession, base: str, out: str | None = None) -
     root = out or session.table_path(spark, f"forum-posts-{session.source_tag(base)}")
     posts = inputs.posts(spark, base)
     write_partitioned(posts, root, ["year", "month"])
-    return read_partitioned(spark, root, ["year", "month"], posts.schema).select(*posts.columns)
+    return read_partitioned(spark, root, ["year", "month"], posts.schema)
 
 
 def ingest_forum_users(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

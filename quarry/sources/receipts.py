@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.core import bounded_broadcast
+from quarry.sources.sinks import stored
+
 _DATE = T.StructType([T.StructField("$date", T.StringType())])
 
 # The parts of a fiscal document the jobs read. Every leaf is read as text and cast
@@ -78,10 +81,16 @@ DOCUMENT_COLUMNS = ["oid", "kkt_reg_id", "subtype", "user_inn", "receive_time",
 def parse_documents(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per distinct ``oid``: of the copies, the one whose line text sorts first.
 
-    The de-duplication is one hash aggregate with a map-side partial step, so delivered
-    copies are merged before the shuffle.
+    Only the typed columns are shuffled, and stored. Where copies of a document differ in them,
+    the lines of these copies alone are read again and compared.
     """
     docs = documents_with_line(lines, line_col)
+    typed = stored(docs.select(*DOCUMENT_COLUMNS).distinct(), "documents")
+    differing = typed.groupBy("oid").count().where("count > 1").select(F.col("oid").alias("differing"))
+    if differing.isEmpty():
+        return typed
+    is_differing = F.col("oid").eqNullSafe(F.col("differing"))
     fields = [c for c in DOCUMENT_COLUMNS if c != "oid"]
-    first = F.min_by(F.struct(*fields), F.col("line")).alias("d")
-    return docs.groupBy("oid").agg(first).select("oid", *[F.col(f"d.{c}").alias(c) for c in fields])
+    first = docs.join(bounded_broadcast(differing), is_differing, "left_semi").groupBy("oid").agg(
+        F.min_by(F.struct(*fields), F.col("line")).alias("d")).select("oid", "d.*")
+    return typed.join(differing, is_differing, "left_anti").unionByName(stored(first, "first-copies"))

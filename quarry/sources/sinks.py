@@ -1,14 +1,16 @@
-"""Writers: Parquet and other formats, delimited text, and partitioned tables written as runs."""
+"""Writers: Parquet and other formats, delimited text, and partitioned tables that runs extend."""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry import session
-from quarry.sources import versions
 
 
 # Spark's text writer trims values unless told otherwise.
@@ -42,56 +44,23 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", files: int | None
     return path
 
 
-def write_partitioned(df: DataFrame, root: str, cols: Sequence[str]) -> str:
-    """Writes ``df`` partitioned by ``cols`` as a new run of the table at ``root``; rows with a
-    NULL partition value are dropped first.
+def write_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> str:
+    """Adds ``df`` to the table at ``path``, partitioned by ``cols`` and then by ``run``; returns the
+    new run. Rows with a NULL partition value are dropped first.
 
-    Each run lands in its own hidden folder, and :func:`read_partitioned` serves every
-    partition from the newest committed run that wrote it. So a run replaces exactly the
-    partitions present in its input, and no earlier file is removed.
+    :func:`read_partitioned` serves each partition from its latest run. So a run replaces exactly
+    the partitions present in its input, and no earlier file is removed.
     """
-    cond = None
-    for c in cols:
-        term = df[c].isNotNull()
-        cond = term if cond is None else cond & term
-    path = versions.new_version(root)
+    run = f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
     # Rows of one partition value meet first, so that not every task writes a file for each.
-    df.where(cond).hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols).parquet(path)
-    return path
-
+    (df.dropna(subset=list(cols)).hint("rebalance", *cols).withColumn("run", F.lit(run))
+     .write.mode("append").partitionBy(*cols, "run").parquet(path))
+    return run
 
-def read_partitioned(spark: SparkSession, root: str, cols: Sequence[str], schema=None) -> DataFrame | None:
-    """The current rows of a table written by :func:`write_partitioned` (None if empty).
 
-    Only folder names are listed on the driver; each partition is read from the newest
-    committed run holding it.
-    """
-    owner: dict[tuple, str] = {}
-    for run in versions.children(spark, root, versions.PREFIX):
-        run_path = f"{root.rstrip('/')}/{run}"
-        if not versions.committed(spark, run_path):
-            continue
-        for leaf in _leaves(spark, run_path, list(cols)):
-            owner[leaf] = run_path
-    if not owner:
-        return None
-    by_run: dict[str, list[str]] = {}
-    for leaf, run_path in owner.items():
-        by_run.setdefault(run_path, []).append(run_path + "/" + "/".join(leaf))
-    parts = []
-    for run_path, leaves in sorted(by_run.items()):
-        reader = spark.read.option("basePath", run_path)
-        if schema is not None:
-            reader = reader.schema(schema)
-        parts.append(reader.parquet(*leaves))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _leaves(spark: SparkSession, path: str, cols: list[str]) -> list[tuple]:
-    if not cols:
-        return [()]
-    out = []
-    for name in versions.children(spark, path, f"{cols[0]}="):
-        for rest in _leaves(spark, f"{path}/{name}", cols[1:]):
-            out.append((name, *rest))
-    return out
+def read_partitioned(spark: SparkSession, path: str, cols: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The current rows, of ``schema``, of a table written by :func:`write_partitioned`. A filter on
+    ``cols`` reads the folders of the partitions it asks for only."""
+    table = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(path)
+    latest = table.groupBy(*cols).agg(F.max("run").alias("run"))
+    return table.join(latest, [*cols, "run"], "left_semi").select(*schema.names)

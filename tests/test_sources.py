@@ -61,11 +61,20 @@ def test_partition_runs_replace_only_present_partitions(spark, scratch):
     first = spark.createDataFrame([(1, 2015, "a"), (2, 2016, "b"), (3, None, "c")], schema)
     run1 = sinks.write_partitioned(first, path, ["year"])
     sinks.write_partitioned(spark.createDataFrame([(4, 2016, "d")], schema), path, ["year"])
-    current = sinks.read_partitioned(spark, path, ["year"])
+    current = sinks.read_partitioned(spark, path, ["year"], first.schema)
     assert sorted((r["id"], r["year"]) for r in current.collect()) == [(1, 2015), (4, 2016)]
     assert current.where(F.col("year") == 2016).count() == 1
     # The first run's files are still there; only readers moved on.
-    assert spark.read.parquet(run1).count() == 2
+    assert spark.read.parquet(path).where(F.col("run") == run1).count() == 2
+
+
+def test_filter_on_a_partitioned_table_reads_its_partition_only(spark, scratch):
+    df = spark.range(40).selectExpr("id", "int(id % 4) as year")
+    sinks.write_partitioned(df, f"{scratch}/pruned", ["year"])
+    asked = sinks.read_partitioned(spark, f"{scratch}/pruned", ["year"], df.schema).where("year = 3")
+    scans = [line for line in asked._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line]
+    assert scans and all("= 3)" in line.split("PartitionFilters")[1] for line in scans)
+    assert asked.count() == 10
 
 
 def test_views_for_sql(spark, sf0001):
@@ -106,6 +115,22 @@ def test_line_with_more_than_one_object_is_quarantined(spark):
     assert [(r["oid"], r["total_sum"]) for r in receipts.parse_documents(lines).collect()] == [("a", 5)]
 
 
+def test_copies_of_a_document_that_differ(spark):
+    from quarry.sources import receipts
+
+    def line(oid, total, pad=""):
+        # Made-up fiscal documents for the test.
+        return f'{{"_id":{oid},"content":{{"totalSum":{total}}}{pad}}}'
+    a, b, none = '{"$oid":"a"}', '{"$oid":"b"}', "null"
+    lines = [line(a, 7), line(a, 5), line(a, 5, " "), line(b, 3), line(b, 3), line(none, 9), line(none, 8)]
+    docs = receipts.parse_documents(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert docs.columns == receipts.DOCUMENT_COLUMNS
+    assert sorted(((r["oid"], r["total_sum"]) for r in docs.collect()), key=str) == [("a", 5), ("b", 3), (None, 8)]
+    # No line is left in the plan once all documents are clear.
+    clear = receipts.parse_documents(spark.createDataFrame([(line(b, 3),)] * 2, "line string"))
+    assert clear.count() == 1 and "line" not in clear._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_text_copy_keeps_spaces(spark, scratch):
     from quarry.sources.sinks import write_table
     path = write_table(spark.createDataFrame([(" 007 ",)], "id string"), f"{scratch}/text", "text")
@@ -116,5 +141,5 @@ def test_one_file_per_partition_value(spark, scratch):
     import glob
 
     from quarry.sources.sinks import write_partitioned
-    path = write_partitioned(spark.range(1000).selectExpr("id", "id % 5 as month").repartition(8), f"{scratch}/runs", ["month"])
-    assert len(glob.glob(f"{path}/month=*/*.parquet")) == 5
+    write_partitioned(spark.range(1000).selectExpr("id", "id % 5 as month").repartition(8), f"{scratch}/runs", ["month"])
+    assert len(glob.glob(f"{scratch}/runs/month=*/run=*/*.parquet")) == 5
