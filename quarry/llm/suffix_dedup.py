@@ -170,9 +170,10 @@ def _repeated(texts: DataFrame, length: int, width: int = _ANCHOR) -> DataFrame:
     """``(row, first, last)``: ranges of the starts of strings that start anywhere else too, in
     ``texts(row, text)``."""
     pieces = stored(texts.select("row", F.explode(_find_pieces(length, width)("text")).alias("p")).select("row", "p.*"), "pieces")
-    anchors = pieces.groupBy("anchor").agg(
-        F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed")).where("times > 1")
-    shared = stored(pieces.join(anchors.drop("times"), "anchor"), "shared-pieces")
+    # Spark can split the pieces of a common anchor only where it joins stored tables.
+    anchors = stored(pieces.groupBy("anchor").agg(
+        F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed")).where("times > 1").drop("times"), "anchors")
+    shared = stored(pieces.join(anchors, "anchor"), "shared-pieces")
     mixed = shared.where("mixed")
 
     # One piece of each content stands for all its copies.
