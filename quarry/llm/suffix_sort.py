@@ -16,6 +16,7 @@ import numpy as np
 
 from quarry.llm import flat
 
+# Positions take four bytes, so a text may have up to 2**31 symbols.
 # Positions that one queue holds in memory; more wait in a nameless file, which the system
 # deletes with the process.
 HELD = 1 << 20
@@ -45,11 +46,11 @@ class SymbolQueue:
         for part in self.parts.pop(symbol, []):
             if isinstance(part, tuple):
                 self.file.seek(part[0])
-                part = np.frombuffer(self.file.read(8 * part[1]), np.int64)
+                part = np.frombuffer(self.file.read(4 * part[1]), np.int32)
             else:
                 self.held -= len(part)
             found.append(part)
-        return np.concatenate(found) if found else np.zeros(0, np.int64)
+        return np.concatenate(found) if found else np.zeros(0, np.int32)
 
     def _spill(self) -> None:
         self.file = self.file or tempfile.TemporaryFile()
@@ -57,15 +58,15 @@ class SymbolQueue:
             for i, part in enumerate(waiting):
                 if not isinstance(part, tuple):
                     waiting[i] = self.file.seek(0, 2), len(part)
-                    self.file.write(part.astype(np.int64).tobytes())
+                    self.file.write(part.astype(np.int32).tobytes())
         self.held = 0
 
 
 def _rising(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one; the last counts as such."""
     step = np.sign(np.diff(text.astype(np.int16)))
-    changes = np.append(np.flatnonzero(step), len(step))
-    following = changes[np.cumsum(step != 0) - (step != 0)]
+    changes = np.append(np.flatnonzero(step), len(step)).astype(np.int32)
+    following = changes[np.cumsum(step != 0, dtype=np.int32) - (step != 0)]
     return np.append(np.append(step, 1)[following] > 0, True)
 
 
@@ -128,7 +129,7 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> Iterator[np.ndarray]:
     or after it.
     """
     rising = _rising(text)
-    minima = np.flatnonzero(rising & np.concatenate(([False], ~rising[:-1])))
+    minima = np.flatnonzero(rising & np.concatenate(([False], ~rising[:-1]))).astype(np.int32)
     if len(minima) > 1:
         # Name the stretches between minima in sorted order, then sort the text of the names.
         is_minimum = np.zeros(len(text), bool)
@@ -136,7 +137,7 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> Iterator[np.ndarray]:
         by_stretch = [group[is_minimum[group]] for group in _induce(text, rising, minima)]
         by_stretch = np.concatenate([minima[-1:], *by_stretch[::-1]])
         by_stretch = by_stretch[np.concatenate(([True], by_stretch[1:] != minima[-1]))]
-        place = (np.cumsum(is_minimum) - 1)[by_stretch]
+        place = (np.cumsum(is_minimum, dtype=np.int32) - 1)[by_stretch]
         ends = np.append(minima[1:] + 1, len(text))
         hashes = flat.SpanHashes((text - (text > 0)).astype(np.uint8))(minima, ends)[place] + (ends - minima)[place].astype(np.uint64)
         names = np.empty(len(minima), np.int64)
