@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry import session
-from quarry.operators.core import bounded_broadcast
+from quarry.operators.core import bounded_broadcast, top_n_per_key
 
 
 def follower_edges(follows: DataFrame, user_col: str = "user", follower_col: str = "follower") -> DataFrame:
@@ -94,11 +94,11 @@ def path_length(edges: DataFrame, source: int, target: int) -> DataFrame:
     return found.where(F.col("vertex") == target).select(F.col("distance").cast("int").alias("length"))
 
 
-def _entries(friend_lists: DataFrame, distinct: bool) -> DataFrame:
+def _entries(friend_lists: DataFrame, distinct: bool, *within: str) -> DataFrame:
     friends = F.coalesce(F.col("friends"), F.array().cast("array<bigint>"))
     if distinct:
         friends = F.array_distinct(friends)
-    return friend_lists.select(F.col("user").alias("owner"), F.explode(friends).alias("friend")).where(
+    return friend_lists.select(*within, F.col("user").alias("owner"), F.explode(friends).alias("friend")).where(
         F.col("friend").isNotNull()
     )
 
@@ -120,11 +120,11 @@ def top_in_degree(friend_lists: DataFrame, k: int = 49) -> DataFrame:
     return counts.orderBy(F.col("in_degree").desc(), F.col("user").asc()).limit(k)
 
 
-def _common_counts(entries: DataFrame) -> DataFrame:
-    left = entries.select("owner", F.col("friend").alias("u1"))
-    right = entries.select("owner", F.col("friend").alias("u2"))
-    pairs = left.join(right, "owner").where(F.col("u1") < F.col("u2"))
-    return pairs.groupBy("u1", "u2").agg(F.count(F.lit(1)).alias("common"))
+def _common_counts(entries: DataFrame, *within: str) -> DataFrame:
+    left = entries.select(*within, "owner", F.col("friend").alias("u1"))
+    right = entries.select(*within, "owner", F.col("friend").alias("u2"))
+    pairs = left.join(right, [*within, "owner"]).where(F.col("u1") < F.col("u2"))
+    return pairs.groupBy(*within, "u1", "u2").agg(F.count(F.lit(1)).alias("common"))
 
 
 def mutual_friends(friend_lists: DataFrame, k: int = 49, probe: int = 200) -> DataFrame:
@@ -154,6 +154,26 @@ def mutual_friends(friend_lists: DataFrame, k: int = 49, probe: int = 200) -> Da
         entries.unpersist()
 
 
+def mutual_friends_within(friend_lists: DataFrame, part: str, k: int = 49, probe: int = 200) -> DataFrame:
+    """``(part, common, u1, u2)``: what :func:`mutual_friends` finds in the lists of each value of ``part``,
+    for all of them at once."""
+    entries = _entries(friend_lists, True, part).persist()
+    try:
+        degree = entries.groupBy(part, "friend").agg(F.count("*").alias("deg"))
+        heads = top_n_per_key(degree, [part], [F.desc("deg"), F.asc("friend")], probe).select(part, "friend")
+        probed = _common_counts(entries.join(heads, [part, "friend"], "left_semi"), part)
+        bounds = top_n_per_key(probed, [part], [F.desc("common")], k, "place").where(F.col("place") == k)
+        bounds = _checkpoint(bounds.select(part, F.col("common").alias("bound")))
+        bound = F.coalesce("bound", F.lit(1))
+        eligible = degree.join(bounds, part, "left").where(F.col("deg") >= bound).select(part, "friend")
+        counts = _common_counts(entries.join(eligible, [part, "friend"], "left_semi"), part)
+        top = top_n_per_key(counts.join(bounds, part, "left").where(F.col("common") >= bound), [part],
+                            [F.desc("common"), F.desc("u1"), F.desc("u2")], k)
+        return _checkpoint(top.select(part, "common", "u1", "u2"))
+    finally:
+        entries.unpersist()
+
+
 def friend_set_overlap(friend_lists: DataFrame, member: int = 1,
                        reference: list[int] | None = None) -> DataFrame:
     """Per user: sorted distinct friends, their number, whether ``member`` is among them and

@@ -229,18 +229,21 @@ def topic_archive(spark: SparkSession, base: str, checkpoint: str | None = None,
 
 def running_top_mutual_friends(spark: SparkSession, base: str, k: int = 50, max_files: int = 1,
                                checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
-    """Running top ``k`` user pairs by common friends, pairing the lists within each batch.
+    """Running top ``k`` user pairs by common friends, pairing the lists within each delivery.
 
-    Each batch's pair counts come from the batch's own lists (pairs are never compared
-    across batches) and its top ``k`` is written under the batch id; the running top is the
-    best count seen per pair, cut to ``k`` (common, u1, u2 all descending).
+    A delivery is one file, or ``max_files`` that are read together. Its pair counts come from its own
+    lists (pairs are never compared across deliveries) and its top ``k`` is written under the id of
+    the batch that read it; the running top is the best count seen per pair, cut to ``k`` (common, u1,
+    u2 all descending). Single files that wait together are counted in one batch, each for itself.
     """
-    lists = stream_table(spark, base, "friend_lists", FRIEND_LISTS, max_files=max_files)
+    single = max_files == 1
+    lists = stream_table(spark, base, "friend_lists", FRIEND_LISTS, max_files=None if single else max_files)
+    lists = lists.select("*", (F.col("_metadata.file_path") if single else F.lit("")).alias("delivery"))
     default_checkpoint, default_sink = locations(spark, "running_top_mutual_friends", base)
     sink = sink or default_sink
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(gops.mutual_friends(batch, k), sink, batch_id)
+        write_batch(gops.mutual_friends_within(batch, "delivery", k).select("common", "u1", "u2"), sink, batch_id)
 
     session.checkpoint_dir(spark)
     query = (lists.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or default_checkpoint)

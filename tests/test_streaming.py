@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,15 @@ def test_running_mutual_friends_batches(spark, scratch):
     assert got == [(1, 1, 3), (1, 2, 3), (2, 1, 2), (2, 3, 4)]
     lists = spark.read.option("recursiveFileLookup", "true").parquet(table)
     assert _rows(gops.mutual_friends(lists, 50)) == [(1, 1, 3), (1, 2, 3), (2, 1, 2), (2, 3, 4)]
+    assert len([name for name in os.listdir(_places(scratch, "m")["sink"]) if name.startswith("batch-")]) == 1
+
+
+def test_mutual_friends_within_parts(spark):
+    rng = random.Random(3)
+    rows = [(part, user, rng.choices(range(12), k=rng.randrange(9))) for part in "abc" for user in range(30)]
+    lists = spark.createDataFrame(rows, "part string, user long, friends array<long>")
+    got = {tuple(r) for r in gops.mutual_friends_within(lists, "part", 5, probe=4).collect()}
+    assert got == {(part, *r) for part in "abc" for r in gops.mutual_friends(lists.where(lists.part == part), 5).collect()}
 
 
 def test_receipts_total_restart_ignores_late_copy(spark, scratch):
