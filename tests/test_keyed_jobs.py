@@ -42,6 +42,15 @@ def test_suggestions_with_a_friend_whom_most_users_list(spark):
         assert {tuple(r) for r in suggestions.suggest_friends(frame, widely_listed=limit).collect()} == want
 
 
+def test_users_who_share_one_widely_listed_friend_are_not_all_compared(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(suggestions, "stored", lambda rows, name: tables.setdefault(name, rows.localCheckpoint()))
+    frame = spark.createDataFrame([(u, [1000]) for u in range(300)], "user long, friends array<long>")
+    got = suggestions.suggest_friends(frame).where("user = 5").orderBy("rank").collect()
+    assert [r["suggested"] for r in got] == [0, 1, 2, 3, 4, 6, 7, 8, 9, 10]
+    assert tables["users-to-compare"].count() == 0
+
+
 def test_scan_carries_its_state_over_batches(spark, odd):
     want = sorted(map(str, receipts.shift_statements(spark, odd).collect()))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
