@@ -18,6 +18,25 @@ from quarry.operators.core import bounded_broadcast, top_n_per_key
 from quarry.sources.sinks import stored
 
 
+def meeting_pairs(listed: DataFrame, rare: DataFrame, widely: DataFrame, first: DataFrame) -> DataFrame:
+    """``(user, suggested, rare, lists, listed)``: the users that a common friend brings together.
+
+    Sharing is mutual, so a pair is there once, with the smaller id first. ``rare`` counts its common
+    rarely listed friends; ``lists`` and ``listed`` say whether the first lists the second and the
+    other way round. Entries of the lists take part as pairs that share nothing, so that the pairs
+    needn't be joined with them.
+    """
+    user, suggested = F.col("user"), F.col("suggested")
+    ordered = lambda pairs, rare, entry=False: pairs.where(user != suggested).select(
+        F.least(user, suggested).alias("user"), F.greatest(user, suggested).alias("suggested"), F.lit(rare).cast("int").alias("rare"),
+        (F.lit(entry) & (user < suggested)).alias("lists"), (F.lit(entry) & (user > suggested)).alias("listed"))
+    by_rare = rare.join(rare.withColumnRenamed("user", "suggested"), "friend").where(user < suggested)
+    pairs = ordered(by_rare, 1).unionByName(ordered(widely.join(first, "friend"), 0)).unionByName(
+        ordered(listed.withColumnRenamed("friend", "suggested"), None, entry=True))
+    return pairs.groupBy("user", "suggested").agg(
+        F.sum("rare").alias("rare"), F.max("lists").alias("lists"), F.max("listed").alias("listed")).where("rare is not null")
+
+
 def suggest_friends(friend_lists: DataFrame, k: int = 10, widely_listed: int = 100, first_listers: int = 32) -> DataFrame:
     """``(user, rank, suggested, common)``: per user, the ``k`` other users with a list of their own
     who aren't in the user's list and share most friends with it; ties to the smaller id.
@@ -36,14 +55,13 @@ def suggest_friends(friend_lists: DataFrame, k: int = 10, widely_listed: int = 1
     rare = marked.where("listers is null").select("user", "friend")
     widely = marked.where("listers is not null").select("user", "friend")
     first = top_n_per_key(widely.withColumnRenamed("user", "suggested"), ["friend"], [F.col("suggested")], first_listers)
-    meeting = rare.join(rare.withColumnRenamed("user", "suggested"), "friend").withColumn("rare", F.lit(1)).unionByName(
-        widely.join(first, "friend").withColumn("rare", F.lit(0)))
-    met = meeting.where("user != suggested").groupBy("user", "suggested").agg(F.sum("rare").alias("rare"))
+    met = meeting_pairs(listed, rare, widely, first).where("not (lists and listed)")
     shared = met.join(users.select("user", "wide"), "user").join(users.select(F.col("user").alias("suggested"), F.col("wide").alias("other")), "suggested")
-    counted = shared.select("user", "suggested", (F.col("rare") + F.size(F.array_intersect("wide", "other"))).alias("common"))
+    counted = shared.select("user", "suggested", "lists", "listed", (F.col("rare") + F.size(F.array_intersect("wide", "other"))).alias("common"))
+    both_ways = counted.select("common", F.expr("stack(2, user, suggested, lists, suggested, user, listed) as (user, suggested, known)"))
     unknown = lambda pairs: pairs.join(listed.withColumnRenamed("friend", "suggested"), ["user", "suggested"], "left_anti")
     best = lambda pairs: top_n_per_key(pairs, ["user"], [F.desc("common"), F.asc("suggested")], k, "rank")
-    near = stored(best(unknown(counted)), "suggestions")
+    near = stored(best(both_ways.where("not known").drop("known")), "suggestions")
 
     # A user who shares only widely listed friends can still come in where the last of the k shares no
     # more than the user has of these. One such friend is not enough where the first who list it have

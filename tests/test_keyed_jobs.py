@@ -42,6 +42,16 @@ def test_suggestions_with_a_friend_whom_most_users_list(spark):
         assert {tuple(r) for r in suggestions.suggest_friends(frame, widely_listed=limit).collect()} == want
 
 
+def test_a_pair_that_meets_is_counted_once(spark):
+    frame = lambda rows, columns="user long, friend long": spark.createDataFrame(rows, columns)
+    rare = [(1, 7), (2, 7), (3, 7), (1, 8), (2, 8), (None, 8)]
+    widely = [(2, 9), (4, 9)]
+    listed = [*rare, *widely, (2, 1), (2, 2), (1, 3), (3, 1), (5, 6)]
+    got = suggestions.meeting_pairs(frame(listed), frame(rare), frame(widely), frame([(2, 9), (4, 9)], "suggested long, friend long"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 2, 2, False, True), (1, 3, 1, True, True), (2, 3, 1, False, False), (2, 4, 0, False, False)]
+
+
 def test_users_who_share_one_widely_listed_friend_are_not_all_compared(spark, monkeypatch):
     tables = {}
     monkeypatch.setattr(suggestions, "stored", lambda rows, name: tables.setdefault(name, rows.localCheckpoint()))
