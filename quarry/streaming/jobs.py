play_sessions_stream: keep neighbouring users' sessions in one state

Symptom: play_sessions_stream spent 30.4 CPU seconds on 403,920 plays, 27.2 of them in Python.
Evidence: Every user and day was a state of its own. Each of these 28,687 states cost a call into Python with its own data frames and five requests to the state store, for 14 plays on average.
Fix: A day's sessions of up to 1000 users with neighbouring ids share a state and are formed in one call. New sessions are added without reading the state; parts of a session are joined when it lapses or is read. The key of the state is new, so a checkpoint of an earlier version can't be continued; default locations start afresh.
Effect: at 1 GB of input CPU 1000 -> 513 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.13 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3099 -> 923 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.76 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 945 -> 522 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.13 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -130,7 +130,9 @@ def topic_word_count_stream(spark: SparkSession, base: str, topic: str = "messag
     return run_to_state(spark, counts, f"topic_words-{topic}", base, checkpoint).select(F.col("w.start").alias("window_start"), "word", "count")
 
 
-SESSIONS = "first bigint, last bigint, plays bigint"
+SESSIONS = "user_id bigint, first bigint, last bigint, plays bigint"
+# So many neighbouring ids share a state: each call into Python costs as much as hundreds of plays.
+USERS_PER_STATE = 1000
 
 
 def _merge_sessions(known: np.ndarray, times: np.ndarray, ttl: int) -> np.ndarray:
@@ -142,11 +144,26 @@ def _merge_sessions(known: np.ndarray, times: np.ndarray, ttl: int) -> np.ndarra
     return np.stack([every[starts, 0], np.maximum.reduceat(every[:, 1], starts), np.add.reduceat(every[:, 2], starts)], axis=1)
 
 
+def _merge_by_user(parts: np.ndarray, ttl: int) -> np.ndarray:
+    """Sessions of several users from parts of them; both are rows of user, first time, last time and plays."""
+    users, place = np.unique(parts[:, 0], return_inverse=True)
+    # All users are put on one time line, one after the other and too far apart to be joined.
+    start = parts[:, 1].min()
+    width = parts[:, 2].max() - start + ttl + 1
+    line = parts[:, 1:].copy()
+    line[:, :2] += (place * width)[:, None]
+    merged = _merge_sessions(line, np.empty(0, np.int64), ttl)
+    place = (merged[:, 0] - start) // width
+    merged[:, :2] -= (place * width)[:, None]
+    return np.column_stack([users[place], merged])
+
+
 class IdleSessions(StatefulProcessor):
-    """Sessions of one key's plays, whose gaps are at most ``ttl`` seconds.
+    """Sessions of the plays of some users, whose gaps are at most ``ttl`` seconds.
 
+    Plays that come in together are joined to sessions and added to the state, which isn't read for it.
     A timer lets the state of a key lapse when no play has come for ``keep`` seconds; its sessions
-    are then put out. A play that comes even later starts anew, and meets them when results are read.
+    are then joined and put out. A play that comes even later starts anew, and meets them when results are read.
     """
 
     def __init__(self, ttl: int, keep: int):
@@ -157,16 +174,18 @@ class IdleSessions(StatefulProcessor):
         self.sessions = handle.getListState("sessions", SESSIONS)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        known = np.array([tuple(s) for s in self.sessions.get()], np.int64).reshape(-1, 3)
-        times = np.concatenate([batch["ts"].to_numpy(np.int64) for batch in rows])
-        self.sessions.put([tuple(s) for s in _merge_sessions(known, times, self.ttl).tolist()])
+        plays = np.concatenate([batch[["user_id", "ts", "ts"]].to_numpy(np.int64) for batch in rows])
+        parts = np.column_stack([plays, np.ones(len(plays), np.int64)])
+        self.sessions.appendList([tuple(s) for s in _merge_by_user(parts, self.ttl).tolist()])
         for timer in self.handle.listTimers():
             self.handle.deleteTimer(timer)
         self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + 1000 * self.keep)
         return iter(())
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        lapsed = pd.DataFrame([(*key, *s) for s in self.sessions.get()], columns=["user_id", "bucket", "first_ts", "last_ts", "plays"])
+        parts = np.array([tuple(s) for s in self.sessions.get()], np.int64)
+        lapsed = pd.DataFrame(_merge_by_user(parts, self.ttl), columns=["user_id", "first_ts", "last_ts", "plays"])
+        lapsed.insert(1, "bucket", key[1])
         self.sessions.clear()
         yield lapsed
 
@@ -178,22 +197,24 @@ def play_sessions_stream(spark: SparkSession, base: str, ttl: int = 300, bucket_
                          checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
     """Idle-expiring play counters per user over plays read as a stream.
 
-    State holds the sessions of one user and day, so a busy user is many small groups, and lapses
-    ``keep`` seconds after the last play of that day came in. Plays count however late they arrive:
-    lapsed sessions and those still in the state are joined where they are at most ``ttl`` apart.
+    A state holds one day's sessions of up to ``USERS_PER_STATE`` users, so a busy user is many small
+    groups, and lapses ``keep`` seconds after their last play of that day came in. Plays count however
+    late they arrive: lapsed sessions and those still in the state are joined where they are at most
+    ``ttl`` apart.
     """
     plays = stream_table(spark, base, "plays", PLAYS).where(F.col("ts").isNotNull())
-    by_day = plays.select("user_id", "ts", F.floor(F.col("ts") / bucket_seconds).alias("bucket"))
+    by_day = plays.select("user_id", "ts", F.floor(F.col("user_id") / USERS_PER_STATE).alias("users"), F.floor(F.col("ts") / bucket_seconds).alias("bucket"))
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("user_id", "bucket", "first_ts", "last_ts", "plays")])
-    lapsing = by_day.groupBy("user_id", "bucket").transformWithStateInPandas(IdleSessions(ttl, keep), schema, "Append", "ProcessingTime")
-    default_checkpoint, default_sink = locations(spark, "idle_sessions", base)
+    lapsing = by_day.groupBy("users", "bucket").transformWithStateInPandas(IdleSessions(ttl, keep), schema, "Append", "ProcessingTime")
+    default_checkpoint, default_sink = locations(spark, "play_sessions", base)
     checkpoint, sink = checkpoint or default_checkpoint, sink or default_sink
     with stateful(spark):
         run_available(lapsing, "append", checkpoint, sink)
     lapsed = final_rows(spark, sink, schema, "append")
     open_ = read_state(spark, checkpoint, stateVarName="sessions")
     if open_ is not None:
-        lapsed = lapsed.unionByName(open_.select("key.*", F.col("list_element.first").alias("first_ts"), F.col("list_element.last").alias("last_ts"), "list_element.plays"))
+        lapsed = lapsed.unionByName(open_.select(
+            "list_element.user_id", "key.bucket", F.col("list_element.first").alias("first_ts"), F.col("list_element.last").alias("last_ts"), "list_element.plays"))
     return music.chain_sessions(music.merge_sessions(lapsed.withColumn("ttl", F.lit(ttl)))).select("user_id", "first_ts", "last_ts", "plays")
 
 

@@ -220,6 +220,20 @@ def test_lapsed_state_still_meets_late_plays(spark, scratch):
     assert got == [(1, 1000, 1600, 4), (2, 50, 50, 1)]
 
 
+def test_neighbouring_users_share_a_state(spark, scratch):
+    table = os.path.join(scratch, "plays.parquet")
+    schema = "user_id long, artist_id long, track_id long, ts long"
+    places = _places(scratch, "shared")
+    users = [*range(1, 50), 2**60]
+    for i, ts in enumerate((1000, 1200)):
+        plays = [(u, None, None, t) for u in users for t in (ts, ts, 90_000)]
+        spark.createDataFrame([*plays, (1, 5, 1, None)], schema).write.parquet(f"{table}/{i}")
+        got = _rows(jobs.play_sessions_stream(spark, scratch, **places))
+    assert got == sorted(s for u in users for s in ((u, 1000, 1200, 4), (u, 90_000, 90_000, 2)))
+    state = spark.read.format("statestore").option("stateVarName", "sessions").load(places["checkpoint"])
+    assert state.select("key").distinct().count() == 4
+
+
 def test_results_do_not_grow_with_the_number_of_runs(spark, scratch):
     table = os.path.join(scratch, "articles.parquet")
     for i in range(3):
