@@ -23,18 +23,17 @@ def meeting_pairs(listed: DataFrame, rare: DataFrame, widely: DataFrame, first:
 
     Sharing is mutual, so a pair is there once, with the smaller id first. ``rare`` counts its common
     rarely listed friends; ``lists`` and ``listed`` say whether the first lists the second and the
-    other way round. Entries of the lists take part as pairs that share nothing, so that the pairs
-    needn't be joined with them.
+    other way round.
     """
     user, suggested = F.col("user"), F.col("suggested")
-    ordered = lambda pairs, rare, entry=False: pairs.where(user != suggested).select(
-        F.least(user, suggested).alias("user"), F.greatest(user, suggested).alias("suggested"), F.lit(rare).cast("int").alias("rare"),
-        (F.lit(entry) & (user < suggested)).alias("lists"), (F.lit(entry) & (user > suggested)).alias("listed"))
+    ordered = lambda pairs, *columns: pairs.where(user != suggested).select(
+        F.least(user, suggested).alias("user"), F.greatest(user, suggested).alias("suggested"), *columns)
     by_rare = rare.join(rare.withColumnRenamed("user", "suggested"), "friend").where(user < suggested)
-    pairs = ordered(by_rare, 1).unionByName(ordered(widely.join(first, "friend"), 0)).unionByName(
-        ordered(listed.withColumnRenamed("friend", "suggested"), None, entry=True))
-    return pairs.groupBy("user", "suggested").agg(
-        F.sum("rare").alias("rare"), F.max("lists").alias("lists"), F.max("listed").alias("listed")).where("rare is not null")
+    pairs = ordered(by_rare, F.lit(1).alias("rare")).unionByName(ordered(widely.join(first, "friend"), F.lit(0).alias("rare")))
+    met = pairs.groupBy("user", "suggested").agg(F.sum("rare").alias("rare"))
+    entries = ordered(listed.withColumnRenamed("friend", "suggested"), (user < suggested).alias("lists"), (user > suggested).alias("listed"))
+    known = entries.groupBy("user", "suggested").agg(F.max("lists").alias("lists"), F.max("listed").alias("listed"))
+    return met.join(known, ["user", "suggested"], "left").fillna(False, ["lists", "listed"])
 
 
 def suggest_friends(friend_lists: DataFrame, k: int = 10, widely_listed: int = 100, first_listers: int = 32) -> DataFrame:
